@@ -74,7 +74,8 @@ class LinearModel(Model):
     ) -> DataFrame:
         terms = [(value, [model.intercept, *model.slopes]) for value, model in models.items()]
         lookup = small_table(rows.sparkSession, terms, f"{key} int, _terms array<double>")
-        prediction = linear_prediction("_terms", next(iter(models.values())).predictors)
+        predictors = next((model.predictors for model in models.values()), [])
+        prediction = linear_prediction("_terms", predictors)
         return rows.join(lookup, key).withColumn(output, prediction).drop("_terms")
 
     def rmse_on(self, moments: Moments) -> float:

@@ -35,8 +35,8 @@ def distinct_rows(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def map_matrix(function: Callable[[np.ndarray], np.ndarray], columns: Sequence[Column]) -> Column:
     """A double per row, computed batch-wise from the matrix of `columns`. NaN stands for null."""
 
-    @F.arrow_udf("double", F.ArrowUDFType.SCALAR)
-    def apply(*arrays):
+    @F.arrow_udf("double")
+    def apply(*arrays: pa.Array) -> pa.Array:
         values = np.column_stack([array.to_numpy(zero_copy_only=False) for array in arrays])
         return pa.array(function(values), pa.float64(), from_pandas=True)
 

@@ -42,6 +42,7 @@ class ScratchFolder:
     def release(self) -> None:
         """Give the space back now."""
         self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
 
 def output_folder(spark: SparkSession, requested: str | None, job: str) -> str:

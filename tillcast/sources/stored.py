@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillcast.session import concurrently
+from tillcast.session import concurrently, small_table
 from tillcast.sources import files
+from tillcast.sources.scratch import ScratchFolder
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -29,6 +31,16 @@ def write_tables(
     return dict(zip(tables, concurrently(spark, writes)))
 
 
+@contextmanager
+def scratch_copy(rows: DataFrame) -> Iterator[DataFrame]:
+    """`rows`, computed exactly once and kept in shared storage until the block ends."""
+    folder = ScratchFolder(rows.sparkSession, "copy")
+    try:
+        yield write_table(rows, f"{folder.path}/rows")
+    finally:
+        folder.release()
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A plain Parquet table, stored by the values of one column, for one writer at a time.
@@ -48,7 +60,7 @@ class PartitionedTable:
 
     def read(self) -> DataFrame:
         if not self.exists():
-            return self.spark.createDataFrame([], self.schema)
+            return small_table(self.spark, [], self.schema.toDDL())
         self._finish_merge()
         return self._read(self.path)
 
@@ -78,19 +90,16 @@ class PartitionedTable:
         If applying the same changes twice would count them twice, pass a `change_id`: a merge that
         repeats the id of the last one is skipped.
         """
-        changes = changes.persist()
-        try:
+        with scratch_copy(changes) as changes:
             touched = [row[0] for row in changes.select(self.partition).distinct().collect()]
-            current = self.read().where(F.col(self.partition).isin(touched))
+            merged = combine(self.read().where(F.col(self.partition).isin(touched)), changes)
             if not self.exists():
-                self.write(combine(current.limit(0), changes), change_id)
-            elif touched and (change_id is None or change_id != self._state().get("change_id")):
-                self._write(self._balanced(combine(current, changes)), self._staged_path, "static")
+                self.write(merged, change_id)
+            elif touched and (change_id is None or change_id != self._state()["change_id"]):
+                self._write(self._balanced(merged), self._staged_path, "static")
                 self._record(copying=True, change_id=change_id)
                 self._finish_merge()
-            return touched
-        finally:
-            changes.unpersist()
+        return touched
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> list:
         """Let each row of `changes` take the place of the stored rows with its key."""

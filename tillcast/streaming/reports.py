@@ -119,14 +119,12 @@ def start_plan_error(
     columns = f"{_FIGURES}, planner string, planned_sales double"
     pairs = _monthly_table(spark, f"{folder}/plan_pairs", columns)
 
+    def pair_anew(stored: DataFrame, figures: DataFrame) -> DataFrame:
+        keys = list(SERIES_WEEK)
+        return stored.join(figures, keys, "left_anti").unionByName(figures.join(plans, keys))
+
     def rescore(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.persist()
-        try:
-            # The join alone might skip partitions of the batch, leaving their state uncommitted.
-            changed.count()
-            months = pairs.upsert(changed.join(plans, list(SERIES_WEEK)), SERIES_WEEK)
-        finally:
-            changed.unpersist()
+        months = pairs.merge(changed, pair_anew)
         touched = pairs.read().where(F.col(MONTH).isin(months))
         scores = pair_scores(touched, ["planner", "week_date", MONTH])
         plan_error_table(spark, folder).replace_partitions(scores)
