@@ -62,8 +62,8 @@ def test_fit_solves_the_penalized_normal_equations(spark, alpha):
 
 
 def test_a_single_ridge_slope_is_the_least_squares_slope_shrunk():
-    rows = sample()
-    assert solve(rows, 0.05, ["a"]).slopes[0] == pytest.approx(solve(rows, 0, ["a"]).slopes[0] / 1.05)
+    plain, shrunk = (solve(sample(), alpha, ["a"]).slopes[0] for alpha in (0, 0.05))
+    assert shrunk == pytest.approx(plain / 1.05)
 
 
 def test_collinear_predictors_share_their_effect_and_constants_get_none(spark):
@@ -112,7 +112,10 @@ def test_cross_validation_takes_any_error_and_keeps_the_best_fold_unrefitted(spa
     folded = FoldedRows.of(spark.createDataFrame(rows), PREDICTORS, LABEL)
     outcome = folded.cross_validate(Ridge(0.05), mae)
     refits = {fold: solve(rows[rows.fold != fold], 0.05) for fold in range(4)}
-    errors = {k: (predict(m, rows) - rows[LABEL])[rows.fold == k].abs().mean() for k, m in refits.items()}
+    errors = {
+        fold: (predict(refits[fold], held_out) - held_out[LABEL]).abs().mean()
+        for fold, held_out in rows.groupby("fold")
+    }
     assert outcome.errors == pytest.approx(errors)
     assert outcome.best_fold == min(errors, key=errors.get)
     assert outcome.best_model.slopes == pytest.approx(refits[outcome.best_fold].slopes)

@@ -73,7 +73,7 @@ def test_each_recipe_fills_and_clips_in_its_own_order(spark, tmp_path):
     inputs = write_inputs(
         tmp_path,
         stores=[(1, "A", 1_000), (2, "B", 500), (3, "C", 200)],
-        store_weeks=[(*key, 1, 1, 1, value, 1, 1, 1, 1, 1, False) for key, value in markdowns.items()],
+        store_weeks=[(*key, 1, 1, 1, m, 1, 1, 1, 1, 1, False) for key, m in markdowns.items()],
         sales_history=[(s, 1, week, 1.0, False) for s, week in [*list(markdowns)[:3], (3, first)]],
     )
 
@@ -121,12 +121,12 @@ def test_linear_cross_validation_equals_forty_refits(spark, awkward_dir):
 
 
 @pytest.mark.parametrize("task_rows", [10**6, 3_000], ids=["one task", "many tasks"])
-def test_tree_nodes_describe_the_rows_that_reach_them(spark, medium_dir, limit_task_rows, task_rows):
+def test_tree_nodes_describe_their_rows(spark, medium_dir, limit_task_rows, task_rows):
     limit_task_rows(task_rows)
-    nodes = suite.decision_tree_nodes(spark, medium_dir).toPandas().set_index("node_id").sort_index()
+    nodes = suite.decision_tree_nodes(spark, medium_dir).toPandas().set_index("node_id")
     rows = frame(medium_dir, SUITE_TRAINING_ROWS)
     reaching = {1: rows}
-    for node_id, node in nodes.iterrows():
+    for node_id, node in nodes.sort_index().iterrows():
         here = reaching.pop(node_id)
         assert len(here) == node.n_rows >= 100 and node.depth == int(np.log2(node_id)) <= 15
         statistics = here[LABEL].mean(), here[LABEL].var(ddof=0)
@@ -200,8 +200,9 @@ def test_extra_trees_reproduce_training_rows_and_beat_the_mean_later(spark, smal
 def baseline_by_fold(data_dir: str) -> list[tuple]:
     rows = frame(data_dir, in_series_folds(f"({SERIES_TRAINING_ROWS})"))
     return [
-        (k, len(rows) - len(held), len(held), weighted_error(held, rows[rows.fold != k][LABEL].mean()))
-        for k, held in rows.groupby("fold")
+        (fold, len(train), len(held_out), weighted_error(held_out, train[LABEL].mean()))
+        for fold, held_out in rows.groupby("fold")
+        for train in [rows[rows.fold != fold]]
     ]
 
 

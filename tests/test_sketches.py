@@ -16,7 +16,7 @@ def data_dir(request):
 
 def is_near_quantile(ordered: np.ndarray, estimate: float, quantile: float, share: float) -> bool:
     """The estimate is one of the values, at a position close enough to the quantile's."""
-    first, last = np.searchsorted(ordered, estimate) + 1, np.searchsorted(ordered, estimate, "right")
+    first, last = ordered.searchsorted(estimate) + 1, ordered.searchsorted(estimate, "right")
     slack = share * len(ordered) + 1
     return first <= last and first - slack <= quantile * len(ordered) <= last + slack
 

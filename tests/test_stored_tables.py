@@ -36,7 +36,7 @@ def test_upsert_rewrites_only_the_partitions_it_touches(spark, table, tmp_path):
     assert file_versions(tmp_path / "part=b") == untouched
 
 
-def test_a_merge_stopped_with_a_partition_gone_is_finished_once(spark, table, tmp_path, monkeypatch):
+def test_a_merge_that_lost_a_partition_is_finished_once(spark, table, tmp_path, monkeypatch):
     write = PartitionedTable._write
 
     def stop_while_copying(self, rows, path, overwrite):
@@ -81,14 +81,14 @@ def test_reports_may_be_merged_in_any_batches_and_twice(spark, awkward_dir, tmp_
 
 def test_reports_without_an_amount_are_quarantined(spark, awkward_dir, tmp_path):
     history.merge_sales_reports(spark, awkward_dir, str(tmp_path))
-    expected = run_sql(awkward_dir, "SELECT report_id FROM sales_reports WHERE weekly_sales IS NULL")
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine").select("report_id"), expected)
+    empty = run_sql(awkward_dir, "SELECT report_id FROM sales_reports WHERE weekly_sales IS NULL")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine").select("report_id"), empty)
 
 
 def test_refreshing_in_two_runs_with_repeats_equals_one_run(spark, awkward_dir, tmp_path):
     tables, output = awkward_tables(), str(tmp_path / "out")
-    early = write_inputs(tmp_path / "in", **tables | {"sales_reports": tables["sales_reports"][:99]})
-    grouped.refresh_forecasts(spark, early, output)
+    tables["sales_reports"] = tables["sales_reports"][:99]
+    grouped.refresh_forecasts(spark, write_inputs(tmp_path / "in", **tables), output)
     refreshed = grouped.refresh_forecasts(spark, awkward_dir, output)
     assert_same_rows(refreshed, run_sql(awkward_dir, grouped_sql.REFRESHED_FORECASTS))
 

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +10,18 @@ from pyspark.sql import functions as F
 from tillcast.schemas import SERIES_WEEK
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL. Text is the cheap way to state one expression over many columns."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def literal(value: str | float | None) -> str:
+    """A text, or a double with all its digits, as SQL."""
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
+
+
 def forecast_id(keys: Sequence[str] = SERIES_WEEK) -> Column:
     """The id of a forecast: its keys joined with underscores, such as 1_2_2012-11-02."""
     return F.concat_ws("_", *(F.col(key).cast("string") for key in keys))
@@ -23,12 +33,12 @@ def month_label(date: str = "week_date") -> Column:
 
 
 def all_present(columns: Sequence[str]) -> Column:
-    return reduce(operator.and_, map(F.isnotnull, columns))
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns))
 
 
 def as_doubles(columns: Sequence[str]) -> list[Column]:
     """Numbers and flags as doubles, under their own names."""
-    return [F.expr(f"double(`{name}`) AS `{name}`") for name in columns]
+    return [F.expr(f"double({name}) AS {name}") for name in map(quoted, columns)]
 
 
 def each_below(count: Column | int) -> Column:

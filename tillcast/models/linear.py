@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.functions.columns import literal, quoted
 from tillcast.models.base import PREDICTION, Model, Regressor
 from tillcast.operators.moments import Moments, merge_all, moments_by, total_moments
 from tillcast.session import small_table
@@ -43,7 +44,7 @@ def solve_ridge(moments: Moments, alpha: float, usable: np.ndarray | bool = True
 
 def linear_prediction(terms: str, predictors: Sequence[str]) -> Column:
     """The prediction from `terms`, an SQL array of the intercept and the slopes."""
-    products = (f"{terms}[{i}] * double(`{name}`)" for i, name in enumerate(predictors, 1))
+    products = (f"{terms}[{i}] * double({quoted(name)})" for i, name in enumerate(predictors, 1))
     return F.expr(" + ".join([f"{terms}[0]", *products]))
 
 
@@ -65,7 +66,7 @@ class LinearModel(Model):
         files.write_text(spark, path, json.dumps(asdict(self), indent=2))
 
     def predict(self, rows: DataFrame, output: str = PREDICTION) -> DataFrame:
-        terms = ", ".join(f"{term!r}D" for term in (self.intercept, *self.slopes))
+        terms = ", ".join(map(literal, (self.intercept, *self.slopes)))
         return rows.withColumn(output, linear_prediction(f"array({terms})", self.predictors))
 
     @classmethod

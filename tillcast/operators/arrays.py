@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
+from io import BytesIO
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -32,6 +33,21 @@ def distinct_rows(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[first], place
 
 
+def pack_arrays(arrays: Iterable[np.ndarray]) -> bytes:
+    """Several arrays as one binary value, which Spark moves far faster than their elements."""
+    with BytesIO() as stream:
+        for values in arrays:
+            np.save(stream, values)
+        return stream.getvalue()
+
+
+def unpack_arrays(packed: bytes) -> list[np.ndarray]:
+    arrays, stream = [], BytesIO(packed)
+    while stream.tell() < len(packed):
+        arrays.append(np.load(stream)[()])
+    return arrays
+
+
 def map_matrix(function: Callable[[np.ndarray], np.ndarray], columns: Sequence[Column]) -> Column:
     """A double per row, computed batch-wise from the matrix of `columns`. NaN stands for null."""
 

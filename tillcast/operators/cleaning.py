@@ -8,15 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
 
+from tillcast.functions.columns import quoted
+
+_ZEROS = {NumericType: 0, BooleanType: False, StringType: "0"}
+
 
 def column_means(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """The mean of each column's non-null values, from one pass; None if it has none."""
-    return rows.agg(*(F.avg(name).alias(name) for name in columns)).first().asDict()
+    return dict(zip(columns, rows.selectExpr(*(f"avg({quoted(c)})" for c in columns)).first()))
 
 
 def fill_values(rows: DataFrame, values: Mapping[str, float | None]) -> DataFrame:
     """Replace each column's nulls with its entry in `values`; None leaves them null."""
-    return rows.withColumns({name: F.coalesce(name, F.lit(v)) for name, v in values.items()})
+    return rows.fillna({quoted(name): value for name, value in values.items() if value is not None})
 
 
 def fill_zero(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -24,13 +28,15 @@ def fill_zero(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFram
 
     Without `columns`, every number, flag and text is filled.
     """
-    types = {column.name: column.dataType for column in rows.schema}
-    if columns is None:
-        columns = [n for n in types if isinstance(types[n], (NumericType, BooleanType, StringType))]
-    zero = F.lit(0)
-    return rows.withColumns({name: F.coalesce(name, zero.cast(types[name])) for name in columns})
+    zeros = {
+        column.name: zero
+        for column in rows.schema
+        for kind, zero in _ZEROS.items()
+        if isinstance(column.dataType, kind) and (columns is None or column.name in columns)
+    }
+    return fill_values(rows, zeros)
 
 
 def clip_negative(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Raise values below zero to zero. Nulls stay null, which `greatest` would not allow."""
-    return rows.withColumns({name: F.expr(f"if(`{name}` < 0, 0, `{name}`)") for name in columns})
+    return rows.withColumns({c: F.expr(f"if({quoted(c)} < 0, 0, {quoted(c)})") for c in columns})

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tillcast.functions.columns import quoted
 from tillcast.schemas import STORE_WEEK
 
 
@@ -28,13 +29,13 @@ def left_join(
     keys = list(shared if on is None else on)
     if not keys:
         raise ValueError(f"No join keys between {left.columns} and {right.columns}")
-    clashes = [name for name in shared if name not in keys]
-    left, right = (
-        side.withColumnsRenamed({name: name + suffix for name in clashes})
-        for side, suffix in zip((left, right), suffixes)
-    )
-    attached = [name for name in right.columns if name not in keys]
-    return left.join(right, keys, "left").select(*left.columns, *attached)
+    if clashes := [name for name in shared if name not in keys]:
+        left, right = (
+            side.withColumnsRenamed({name: name + suffix for name in clashes})
+            for side, suffix in zip((left, right), suffixes)
+        )
+    columns = [*left.columns, *(name for name in right.columns if name not in keys)]
+    return left.join(right, keys, "left").selectExpr(*map(quoted, columns))
 
 
 def distinct_conditions(conditions: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

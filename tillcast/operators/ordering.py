@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.session import small_table, task_rows
-from tillcast.sources.scratch import checkpoint
+from tillcast.sources.scratch import checkpoint, scratch_table
 
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
@@ -62,11 +62,10 @@ def with_group_position(
     if large.isEmpty():
         return rows.withColumns(by_window)
 
-    large = checkpoint(large)
+    large = scratch_table(large)
     numbered, _ = with_position(rows.join(large, keys, "left_semi"), [*keys, *order], name)
     extents = numbered.groupBy(*keys).agg(F.min(name).alias("_first"), F.count("*").alias(size))
-    shifted = numbered.join(checkpoint(extents), keys).withColumn(
-        name, F.col(name) - F.col("_first")
-    )
+    shifted = numbered.join(scratch_table(extents), keys)
+    shifted = shifted.withColumn(name, F.col(name) - F.col("_first"))
     small = rows.join(large, keys, "left_anti").withColumns(by_window)
     return small.unionByName(shifted.drop("_first")).select(*rows.columns, name, size)

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.functions.columns import literal, quoted
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, keeping repeats."""
@@ -20,27 +22,22 @@ def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
 
 
 def per_column(
-    columns: Sequence[str], label: str, statistics: Callable[[str], Mapping[str, Column]]
+    columns: Iterable[str], label: str, statistics: Callable[[str], Mapping[str, str]]
 ) -> Column:
-    """An aggregate that gives one row per column: its name as `label`, then its `statistics`.
+    """An aggregate that gives one row per column: its name as `label`, then its SQL `statistics`.
 
     The input is aggregated in its wide form and only the result is turned on its side.
     """
-    return F.inline(
-        F.array(
-            *(
-                F.struct(
-                    F.lit(column).alias(label),
-                    *(value.alias(name) for name, value in statistics(column).items()),
-                )
-                for column in columns
-            )
-        )
-    )
+
+    def row(column: str) -> str:
+        fields = {label: literal(column), **statistics(column)}
+        return f"struct({', '.join(f'{sql} AS {name}' for name, sql in fields.items())})"
+
+    return F.expr(f"inline(array({', '.join(map(row, columns))}))")
 
 
-def _missing(column: str) -> dict[str, Column]:
-    return {"n_rows": F.count("*"), "n_missing": F.count_if(F.isnull(f"`{column}`"))}
+def _missing(column: str) -> dict[str, str]:
+    return {"n_rows": "count(*)", "n_missing": f"count(*) - count({quoted(column)})"}
 
 
 def null_counts(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -54,9 +51,9 @@ def describe_columns(rows: DataFrame) -> DataFrame:
     """`column_name`, `column_pos`, `data_type`, `n_rows` and `n_missing` for every column."""
     types = dict(rows.dtypes)
 
-    def describe(column: str) -> dict[str, Column]:
-        position = rows.columns.index(column)
-        return {"column_pos": F.lit(position), "data_type": F.lit(types[column]), **_missing(column)}
+    def describe(column: str) -> dict[str, str]:
+        position = str(rows.columns.index(column))
+        return {"column_pos": position, "data_type": literal(types[column]), **_missing(column)}
 
     return rows.agg(per_column(rows.columns, "column_name", describe))
 

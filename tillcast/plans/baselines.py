@@ -13,7 +13,7 @@ from tillcast.operators.folds import FOLD, assign_series_folds
 from tillcast.schemas import LABEL, SERIES, SERIES_WEEK
 from tillcast.session import concurrently, small_table
 from tillcast.sources.forecast_files import write_forecast
-from tillcast.sources.scratch import checkpoint, output_folder
+from tillcast.sources.scratch import output_folder, scratch_table
 from tillcast.sources.stored import write_table
 from tillcast.sources.tables import Tables
 
@@ -63,11 +63,11 @@ def seasonal_estimates(history: DataFrame, requests: DataFrame) -> DataFrame:
     by_series, (first, last) = concurrently(
         history.sparkSession,
         [
-            lambda: checkpoint(_totals(sales, *SERIES)),
+            lambda: scratch_table(_totals(sales, *SERIES)),
             lambda: requests.agg(F.min("week_date"), F.max("week_date")).first(),
         ],
     )
-    by_dept = checkpoint(by_series.groupBy("dept").agg(*summed))
+    by_dept = scratch_table(by_series.groupBy("dept").agg(*summed))
     total, n_rows = by_dept.agg(*summed).first()
 
     a_year_before = (F.date_sub(F.lit(day).cast("date"), YEAR_IN_DAYS) for day in (first, last))

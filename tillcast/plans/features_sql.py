@@ -42,7 +42,8 @@ FROM typed
 
 
 def _scaled(column: str) -> str:
-    low, high = (f"{f}({column}::DOUBLE) FILTER (dataset = 'train') OVER ()" for f in ("min", "max"))
+    in_training = f"({column}::DOUBLE) FILTER (dataset = 'train') OVER ()"
+    low, high = f"min{in_training}", f"max{in_training}"
     return f"({column} - {low}) / if({high} = {low}, 1, {high} - {low}) AS scaled_{column}"
 
 

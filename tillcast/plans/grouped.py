@@ -111,7 +111,7 @@ def per_store_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow a tree per store, however large, and score it on that store's weeks after the cutoff."""
     train, later = split_by_date(checkpoint(series.training_rows(Tables(spark, data_dir))))
     model = suite.TREE.fit_per_group(train, "store", SERIES_PREDICTORS, LABEL)
-    fits = model.trees.selectExpr("group AS store", "n_rows AS train_rows", "mean_label", "n_leaves")
+    fits = model.trees.withColumnsRenamed({"group": "store", "n_rows": "train_rows"})
     return (
         model.predict(later)
         .join(fits, "store")

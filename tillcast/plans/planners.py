@@ -98,7 +98,8 @@ def worst_planned_series(spark: SparkSession, data_dir: str, top: int = 20) -> D
     totals = series.groupBy("planner").agg(F.sum("weighted_error").alias("total"))
     # Rounding keeps the order of summation out of the ranking. Spark applies the rank limit within
     # each task first, so a planner's series never all meet in one place.
-    worst_first = Window.partitionBy("planner").orderBy(F.round("weighted_error", 2).desc(), *SERIES)
+    in_cents = F.round("weighted_error", 2)
+    worst_first = Window.partitionBy("planner").orderBy(in_cents.desc(), *SERIES)
     share = F.try_divide("weighted_error", "total").alias("error_share")
     return (
         series.withColumn("rank_no", F.row_number().over(worst_first))

@@ -18,8 +18,8 @@ from tillcast.operators.cleaning import clip_negative, column_means, fill_values
 from tillcast.operators.encoding import CategoryCodes, one_hot
 from tillcast.operators.folds import dataset_by_date
 from tillcast.operators.joins import distinct_conditions, enrich, left_join
-from tillcast.schemas import LABEL, MARKDOWNS, MEASURES, SERIES, SERIES_WEEK
-from tillcast.session import concurrently
+from tillcast.schemas import LABEL, MARKDOWNS, MEASURES, SERIES, SERIES_WEEK, STORE_WEEK
+from tillcast.session import concurrently, widened
 from tillcast.sources import files
 from tillcast.sources.tables import Tables
 
@@ -73,6 +73,10 @@ def trading_stores(tables: Tables) -> DataFrame:
     return left_join(tables.history.select("store").distinct(), tables.stores)
 
 
+def _whole_history(tables: Tables) -> DataFrame:
+    return widened(tables.history, STORE_WEEK)
+
+
 def _stacked(history: DataFrame, requests: DataFrame, history_dataset: Column) -> DataFrame:
     requests = requests.withColumn("dataset", F.lit("request"))
     history = history.withColumn("dataset", history_dataset)
@@ -111,7 +115,7 @@ class SuitePreparation:
         self.codes.save(f"{folder}/codes")
 
     def history(self, rows: DataFrame | None = None) -> DataFrame:
-        rows = self.tables.history if rows is None else rows
+        rows = _whole_history(self.tables) if rows is None else rows
         return self._prepare(rows, CLIPPED_IN_HISTORY, [*SUITE_PREDICTORS, LABEL])
 
     def requests(self) -> DataFrame:
@@ -123,9 +127,10 @@ class SuitePreparation:
 
     def _prepare(self, rows: DataFrame, clipped: Sequence[str], needed: Sequence[str]) -> DataFrame:
         conditions = fill_values(distinct_conditions(self.tables.conditions), self.means)
-        stores = self.codes.encode(self.tables.stores, "store_type", "type_code").drop("store_type")
+        cleaned = clip_negative(enrich(rows, self.tables.stores, conditions), clipped)
         return (
-            clip_negative(enrich(rows, stores, conditions), clipped)
+            self.codes.encode(cleaned, "store_type", "type_code")
+            .drop("store_type")
             .withColumns(_as_numbers("is_holiday_x", "is_holiday_y"))
             .withColumn("complete", all_present(needed))
         )
@@ -141,7 +146,8 @@ class SeriesPreparation:
     tables: Tables
 
     def history(self, rows: DataFrame | None = None) -> DataFrame:
-        prepared = self._prepare(self.tables.history if rows is None else rows, SERIES_MARKDOWNS)
+        rows = _whole_history(self.tables) if rows is None else rows
+        prepared = self._prepare(rows, SERIES_MARKDOWNS)
         return prepared.withColumn("complete", all_present(["store_size", "temperature", LABEL]))
 
     def requests(self, rows: DataFrame | None = None) -> DataFrame:
@@ -176,7 +182,7 @@ class NeuralPreparation:
         return cls(tables, CategoryCodes.fit(fill_zero(trading_stores(tables)), ["store_type"]))
 
     def history(self, rows: DataFrame | None = None) -> DataFrame:
-        rows = self.tables.history if rows is None else rows
+        rows = _whole_history(self.tables) if rows is None else rows
         return self._prepare(rows, MEASURES, CLIPPED_IN_HISTORY)
 
     def requests(self) -> DataFrame:

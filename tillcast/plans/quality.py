@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.operators.folds import SERIES_FOLDS
 from tillcast.operators.joins import distinct_conditions, enrich
 from tillcast.operators.profiling import describe_columns, null_counts, per_column, preview, stack
 from tillcast.schemas import LABEL, MEASURES, MODEL_INPUTS, SERIES, SERIES_WEEK, STORE_WEEK
+from tillcast.session import widened
 from tillcast.sources.tables import Tables
 
 # A percentile is off by at most one position in this many.
@@ -19,17 +19,26 @@ QUANTILE_ACCURACY = 2_000
 # Distinct-count sketches have 2**14 registers, for a standard error below 1%.
 SKETCH_BITS = 14
 
+# How many of the `n` rows that share a key fail each check.
+_KEY_CHECKS = {"unknown_store": "if(store_type IS NULL, n, 0)", "repeated_key": "n - 1"}
+_WEEK_CHECKS = {
+    **_KEY_CHECKS,
+    "no_store_week": "if(is_holiday IS NULL, n, 0)",
+    "holiday_mismatch": "abs(int(is_holiday) * n - n_holiday)",
+}
+_HISTORY_CHECKS = {**_WEEK_CHECKS, "null_sales": "n_null", "negative_sales": "n_negative"}
+_REQUEST_CHECKS = {
+    **_WEEK_CHECKS,
+    "no_history": "if(has_history, 0, n)",
+    "unseen_type": "if(store_type IS NULL OR type_has_history, 0, n)",
+}
 
-def _check_counts(groups: DataFrame, failures: Mapping[str, Column]) -> DataFrame:
-    """One row per check, from groups of `n_rows` rows and each check's failures in a group."""
 
-    def total(count: Column) -> Column:
-        return F.coalesce(F.sum(count), F.lit(0))
+def _check_counts(by_key: DataFrame, checks: Mapping[str, str]) -> DataFrame:
+    def counts(check: str) -> dict[str, str]:
+        return {"n_rows": "coalesce(sum(n), 0)", "n_failed": f"coalesce(sum({checks[check]}), 0)"}
 
-    def counts(check: str) -> dict[str, Column]:
-        return {"n_rows": total(F.col("n_rows")), "n_failed": total(failures[check])}
-
-    return groups.agg(per_column(list(failures), "check_name", counts))
+    return by_key.agg(per_column(checks, "check_name", counts))
 
 
 def validate_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,39 +47,32 @@ def validate_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     Raises `SchemaError` if an input lacks a declared column or type.
     """
     tables = Tables(spark, data_dir)
-    rows, n_rows = F.count("*").alias("n_rows"), F.col("n_rows")
-    holidays = F.count_if("is_holiday").alias("n_holiday")
     stores = tables.stores.select("store", "store_type")
     flags = distinct_conditions(tables.conditions, ["is_holiday"])
+    rows, holidays = F.count("*").alias("n"), F.count_if("is_holiday").alias("n_holiday")
 
-    keyed = {"unknown_store": F.when(F.isnull("store_type"), n_rows), "repeated_key": n_rows - 1}
-    weekly = {
-        **keyed,
-        "no_store_week": F.when(F.isnull("is_holiday"), n_rows),
-        "holiday_mismatch": F.abs(F.col("is_holiday").cast("int") * n_rows - F.col("n_holiday")),
-    }
-    labels = {"null_sales": F.isnull(LABEL), "negative_sales": F.col(LABEL) < 0}
     history = tables.history.groupBy(*SERIES_WEEK).agg(
-        rows, holidays, *(F.count_if(fails).alias(check) for check, fails in labels.items())
+        rows,
+        holidays,
+        F.count_if(F.isnull(LABEL)).alias("n_null"),
+        F.count_if(F.col(LABEL) < 0).alias("n_negative"),
+    )
+    traded = tables.history.select(*SERIES).distinct().withColumn("has_history", F.lit(True))
+    traded_types = (
+        stores.join(traded.select("store").distinct(), "store")
+        .select("store_type", F.lit(True).alias("type_has_history"))
+        .distinct()
     )
-
-    traded = tables.history.select(*SERIES).distinct()
-    seen_types = stores.join(traded.select("store").distinct(), "store").select("store_type")
     requests = (
         enrich(tables.requests.groupBy(*SERIES_WEEK).agg(rows, holidays), stores, flags)
-        .join(traded.withColumn("traded", F.lit(True)), list(SERIES), "left")
-        .join(seen_types.distinct().withColumn("seen", F.lit(True)), "store_type", "left")
+        .join(traded, list(SERIES), "left")
+        .join(traded_types, "store_type", "left")
     )
-    novelty = {
-        "no_history": F.when(F.isnull("traded"), n_rows),
-        "unseen_type": F.when(F.isnotnull("store_type") & F.isnull("seen"), n_rows),
-    }
     conditions = tables.conditions.groupBy(*STORE_WEEK).agg(rows).join(stores, "store", "left")
-    label_checks = {check: F.col(check) for check in labels}
     checks = {
-        "sales_history": _check_counts(enrich(history, stores, flags), weekly | label_checks),
-        "forecast_requests": _check_counts(requests, weekly | novelty),
-        "store_weeks": _check_counts(conditions, keyed),
+        "sales_history": _check_counts(enrich(history, stores, flags), _HISTORY_CHECKS),
+        "forecast_requests": _check_counts(requests, _REQUEST_CHECKS),
+        "store_weeks": _check_counts(conditions, _KEY_CHECKS),
     }
     return stack(checks, "table_name")
 
@@ -92,21 +94,21 @@ def condition_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return null_counts(Tables(spark, data_dir).conditions)
 
 
-def measure_gaps(measure: str) -> dict[str, Column]:
+def measure_gaps(measure: str) -> dict[str, str]:
     """How often a measure is missing or negative, and its mean."""
     return {
-        "n_missing": F.count_if(F.isnull(measure)),
-        "n_negative": F.count_if(F.col(measure) < 0),
-        "mean_value": F.avg(measure),
+        "n_missing": f"count(*) - count({measure})",
+        "n_negative": f"count_if({measure} < 0)",
+        "mean_value": f"avg({measure})",
     }
 
 
 def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the gaps, mean and range of each weekly measure, counting a store-week once."""
 
-    def statistics(measure: str) -> dict[str, Column]:
-        extremes = {"min_value": F.min(measure), "max_value": F.max(measure)}
-        return {"n_values": F.count(measure), **measure_gaps(measure), **extremes}
+    def statistics(measure: str) -> dict[str, str]:
+        extremes = {"min_value": f"min({measure})", "max_value": f"max({measure})"}
+        return {"n_values": f"count({measure})", **measure_gaps(measure), **extremes}
 
     conditions = distinct_conditions(Tables(spark, data_dir).conditions, MEASURES)
     return conditions.agg(per_column(MEASURES, "measure", statistics))
@@ -119,17 +121,17 @@ def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     # One row per date comes first, so that the window sees no more rows than the calendar has days.
     history = (
         tables.history.groupBy(*SERIES_WEEK)
-        .agg(F.count("*").alias("rows"), F.count(LABEL).alias("values"), F.sum(LABEL).alias("sales"))
+        .agg(F.count("*").alias("rows"), F.count(LABEL).alias("known"), F.sum(LABEL).alias("sales"))
         .withColumn("gap", F.datediff("week_date", previous_week))
         .groupBy(*SERIES)
         .agg(
             F.sum("rows").alias("n_rows"),
             F.count("*").alias("n_weeks"),
-            (F.sum("rows") - F.sum("values")).alias("n_missing"),
+            (F.sum("rows") - F.sum("known")).alias("n_missing"),
             F.min("week_date").alias("first_week"),
             F.max("week_date").alias("last_week"),
             F.max("gap").alias("longest_gap_days"),
-            F.try_divide(F.sum("sales"), F.sum("values")).alias("mean_sales"),
+            F.try_divide(F.sum("sales"), F.sum("known")).alias("mean_sales"),
         )
     )
     requested = tables.requests.groupBy(*SERIES).agg(F.count("*").alias("n_requests"))
@@ -143,12 +145,13 @@ def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_predictor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate percentiles 1 to 99 of sales and of the numeric predictors, per history row."""
     tables = Tables(spark, data_dir)
-    rows = enrich(tables.history, tables.stores, distinct_conditions(tables.conditions, MEASURES))
-    fractions = F.lit(np.arange(1, 100) / 100)
+    conditions = distinct_conditions(tables.conditions, MEASURES)
+    rows = enrich(widened(tables.history, STORE_WEEK), tables.stores, conditions)
+    fractions = ", ".join(str(pct / 100) for pct in range(1, 100))
 
-    def sketch(column: str) -> dict[str, Column]:
-        estimates = F.approx_percentile(F.col(column).cast("double"), fractions, QUANTILE_ACCURACY)
-        return {"n_values": F.count(column), "estimates": estimates}
+    def sketch(column: str) -> dict[str, str]:
+        estimates = f"approx_percentile(double({column}), array({fractions}), {QUANTILE_ACCURACY})"
+        return {"n_values": f"count({column})", "estimates": estimates}
 
     return (
         rows.agg(per_column([LABEL, "store_size", *MEASURES], "column_name", sketch))
@@ -163,7 +166,7 @@ def approx_series_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     The history is read once into monthly sketches, which are then merged for the longer periods.
     """
     counted = {"n_stores": "store", "n_depts": "dept", "n_series": F.xxhash64(*SERIES)}
-    periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
+    periods = F.expr("array(date_format(month, 'yyyy-MM'), date_format(month, 'yyyy'), 'all')")
     return (
         Tables(spark, data_dir)
         .history.groupBy(F.trunc("week_date", "month").alias("month"))

@@ -57,6 +57,12 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(work_partitions(rows.sparkSession))
 
 
+def widened(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A stored table, rebalanced by `keys` if it has too few file splits to occupy the cluster."""
+    is_narrow = 2 * table.rdd.getNumPartitions() <= task_slots(table.sparkSession)
+    return table.hint("rebalance", *keys) if is_narrow else table
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few Python rows, such as coefficients, whose size the planner knows."""
     struct = StructType.fromDDL(schema)

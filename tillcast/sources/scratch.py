@@ -45,6 +45,13 @@ class ScratchFolder:
         self._system.cancelDeleteOnExit(self._location)
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, for the smaller side of a join: the planner knows a table's true size."""
+    path = f"{ScratchFolder(rows.sparkSession, 'table').path}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def output_folder(spark: SparkSession, requested: str | None, job: str) -> str:
     """The folder that the caller asked for, or else a new scratch folder."""
     return requested or ScratchFolder(spark, job).path

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tillcast import schemas
+from tillcast.functions.columns import quoted
 from tillcast.functions.parsing import NULL_TEXT
 from tillcast.sources import files
 
@@ -27,7 +28,7 @@ CSV_OPTIONS = {
 
 def _nan_to_null(rows: DataFrame) -> DataFrame:
     doubles = [column.name for column in rows.schema if column.dataType == DoubleType()]
-    return rows.withColumns({name: F.nanvl(rows[f"`{name}`"], F.lit(None)) for name in doubles})
+    return rows.withColumns({name: F.nanvl(quoted(name), F.lit(None)) for name in doubles})
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillcast.operators.profiling import per_column
@@ -20,8 +19,8 @@ def start_feature_gaps(
 ) -> StreamingQuery:
     """Keep `feature_gaps` current. With nine rows per date, it is rewritten after every batch."""
 
-    def gaps(measure: str) -> dict[str, Column]:
-        return {"n_stores": F.count("*"), **measure_gaps(measure)}
+    def gaps(measure: str) -> dict[str, str]:
+        return {"n_stores": "count(*)", **measure_gaps(measure)}
 
     def publish(weeks: DataFrame, batch_id: int) -> None:
         write_table(weeks, f"{folder}/feature_gaps")

@@ -16,7 +16,7 @@ from tillcast.plans.history import MONTH, REPORT_ORDER, reports_without_amount,
 from tillcast.plans.planners import pair_scores, usable_plans
 from tillcast.plans.preparation import SERIES_COLUMNS, SeriesPreparation
 from tillcast.schemas import LABEL, SERIES_WEEK
-from tillcast.sources.scratch import checkpoint, output_folder
+from tillcast.sources.scratch import output_folder, scratch_table
 from tillcast.sources.stored import PartitionedTable
 from tillcast.sources.tables import Tables
 from tillcast.streaming.runner import replay, start, wait_for
@@ -115,7 +115,7 @@ def start_plan_error(
     Changed figures are paired with their plans and upserted into `plan_pairs`. The months that they
     touch are then scored afresh, so a correction leaves no trace of the figure that it replaces.
     """
-    spark, plans = reports.sparkSession, checkpoint(usable_plans(plans))
+    spark, plans = reports.sparkSession, scratch_table(usable_plans(plans))
     columns = f"{_FIGURES}, planner string, planned_sales double"
     pairs = _monthly_table(spark, f"{folder}/plan_pairs", columns)
 
