@@ -41,6 +41,11 @@ def as_doubles(columns: Sequence[str]) -> list[Column]:
     return [F.expr(f"double({name}) AS {name}") for name in map(quoted, columns)]
 
 
+def as_vector(columns: Sequence[str]) -> Column:
+    """Numbers and flags as one array of doubles, named `vector`."""
+    return F.expr(f"array({', '.join(f'double({quoted(name)})' for name in columns)}) AS vector")
+
+
 def each_below(count: Column | int) -> Column:
     """Repeats a row with the numbers 0 to `count` - 1. The count must be positive."""
     return F.explode(F.sequence(F.lit(0), F.lit(count) - 1))

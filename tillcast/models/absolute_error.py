@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillcast.functions.columns import as_doubles
+from tillcast.functions.columns import as_vector
 from tillcast.functions.metrics import holiday_weight
 from tillcast.models.base import Regressor
 from tillcast.models.linear import LinearModel
 from tillcast.operators.arrays import Summaries, aggregate_arrays, collect_arrays, matrix
 from tillcast.operators.moments import Moments, total_moments
-from tillcast.session import spread
 from tillcast.sources.scratch import checkpoint
 
 # A reweighting step is safe but short, so each pass also tries these multiples of it.
@@ -32,20 +31,31 @@ def _whitening(moments: Moments) -> np.ndarray:
     return scale[:, None] * directions[kept].T / strengths[kept] * np.sqrt(moments.n_rows)
 
 
+def _packed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows as checkpointed matrices, which every pass reads without converting them again."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield pa.record_batch({"matrix": [matrix(batch["vector"]).tobytes()]})
+
+    return checkpoint(rows.select(as_vector(columns)).mapInArrow(pack, "matrix binary"))
+
+
 def _try_candidates(
     rows: DataFrame, centre: np.ndarray, whitening: np.ndarray, candidates: np.ndarray, floor: float
 ) -> tuple[np.ndarray, float, np.ndarray]:
     """In one pass: the best of the candidate terms, its error and the reweighting step from it."""
 
     def summarize(batch: pa.RecordBatch) -> Summaries:
-        values = matrix(batch, batch.column_names)
-        design = np.column_stack([np.ones(len(values)), (values[:, :-2] - centre) @ whitening])
-        labels, weights = values[:, -2], values[:, -1]
-        for number, residuals in enumerate(labels - candidates @ design.T):
-            weighted = design.T * (weights / np.maximum(np.abs(residuals), floor))
-            totals = [weights @ np.abs(residuals), weights.sum()]
-            equations = np.column_stack([weighted @ design, weighted @ residuals])
-            yield (number,), np.append(totals, equations)
+        for packed in batch["matrix"]:
+            values = np.frombuffer(packed.as_buffer()).reshape(-1, len(centre) + 2)
+            design = np.column_stack([np.ones(len(values)), (values[:, :-2] - centre) @ whitening])
+            labels, weights = values[:, -2], values[:, -1]
+            for number, residuals in enumerate(labels - candidates @ design.T):
+                weighted = design.T * (weights / np.maximum(np.abs(residuals), floor))
+                totals = [weights @ np.abs(residuals), weights.sum()]
+                equations = np.column_stack([weighted @ design, weighted @ residuals])
+                yield (number,), np.append(totals, equations)
 
     sums = list(collect_arrays(aggregate_arrays(rows, summarize)).values())
     best = int(np.argmin([candidate[0] for candidate in sums]))
@@ -66,8 +76,6 @@ class WeightedAbsoluteError(Regressor):
     max_passes: int = 200
 
     def fit(self, rows: DataFrame, predictors: Sequence[str], label: str) -> LinearModel:
-        weight = holiday_weight(self.holiday_flag).alias("_weight")
-        rows = checkpoint(spread(rows.select(*as_doubles([*predictors, label]), weight)))
         moments = total_moments(rows, [*predictors, label])
         if moments is None:
             raise ValueError("There are no rows to fit on")
@@ -75,7 +83,9 @@ class WeightedAbsoluteError(Regressor):
         covariances = moments.factor[:, :-1].T @ moments.factor[:, -1] / moments.n_rows
         terms = np.append(moments.mean[-1], covariances @ whitening)
         if moments.std[-1] > 0:
-            terms = self._descend(rows, centre, whitening, terms, moments.std[-1])
+            weighted = rows.withColumn("_weight", holiday_weight(self.holiday_flag))
+            packed = _packed(weighted, [*predictors, label, "_weight"])
+            terms = self._descend(packed, centre, whitening, terms, moments.std[-1])
         slopes = whitening @ terms[1:]
         return LinearModel.from_terms(predictors, np.append(terms[0] - slopes @ centre, slopes))
 

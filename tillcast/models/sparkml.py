@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.columns import all_present, as_doubles
+from tillcast.functions.columns import all_present, as_vector
 from tillcast.models.base import PREDICTION, Model, Regressor
 
 _FEATURES, _PREDICTION = "_features", "_prediction"
@@ -23,7 +23,7 @@ class SparkMLModel(Model):
 
     def predict(self, rows: DataFrame, output: str = PREDICTION) -> DataFrame:
         # A vector cannot hold nulls, so incomplete rows are scored on zeros and then blanked.
-        values = F.array(*(F.coalesce(value, F.lit(0.0)) for value in as_doubles(self.predictors)))
+        values = F.transform(as_vector(self.predictors), lambda value: F.zeroifnull(value))
         return (
             self.fitted.transform(rows.withColumn(_FEATURES, array_to_vector(values)))
             .withColumn(output, F.when(all_present(self.predictors), F.col(_PREDICTION)))
@@ -40,5 +40,5 @@ class SparkMLRegressor(Regressor):
     def fit(self, rows: DataFrame, predictors: Sequence[str], label: str) -> SparkMLModel:
         columns = {"featuresCol": _FEATURES, "labelCol": label, "predictionCol": _PREDICTION}
         settings = {self.estimator.getParam(name): column for name, column in columns.items()}
-        features = array_to_vector(F.array(*as_doubles(predictors))).alias(_FEATURES)
+        features = array_to_vector(as_vector(predictors)).alias(_FEATURES)
         return SparkMLModel(self.estimator.fit(rows.select(features, label), settings), predictors)

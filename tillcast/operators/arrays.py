@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from io import BytesIO
 from itertools import batched, groupby
@@ -10,6 +10,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,16 +22,29 @@ _COMBINE_BYTES = 64 << 20
 _ROWS_PER_BATCH = 64
 
 
-def matrix(batch: pa.RecordBatch | pa.Table, columns: Sequence[str]) -> np.ndarray:
-    """Columns of doubles as one (rows, columns) array, with NaN for null."""
-    return np.column_stack([batch[name].to_numpy(zero_copy_only=False) for name in columns])
+def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty column of equally long arrays as a matrix, with NaN for null.
+
+    One array column crosses to Python in half the time that its elements take as columns.
+    """
+    return pc.list_flatten(vectors).to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
 def distinct_rows(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct rows of a matrix, and for each row its place among them."""
-    as_bytes = np.ascontiguousarray(values).view(f"V{values.itemsize * values.shape[1]}")
-    _, first, place = np.unique(as_bytes.ravel(), return_index=True, return_inverse=True)
-    return values[first], place
+    data = pa.py_buffer(np.ascontiguousarray(values))
+    as_bytes = pa.Array.from_buffers(pa.binary(values[0].nbytes), len(values), [None, data])
+    encoded = as_bytes.dictionary_encode()
+    shape = (len(encoded.dictionary), values.shape[1])
+    distinct = np.ndarray(shape, values.dtype, encoded.dictionary.buffers()[1])
+    return distinct, encoded.indices.to_numpy()
+
+
+def split_by_key(keys: np.ndarray, values: np.ndarray) -> Iterator[tuple[Key, np.ndarray]]:
+    """For each distinct row of the matrix `keys`, the rows of `values` that have it."""
+    distinct, place = distinct_rows(keys)
+    parts = np.split(values[place.argsort(kind="stable")], np.bincount(place).cumsum()[:-1])
+    return zip(map(tuple, distinct.tolist()), parts)
 
 
 def pack_arrays(arrays: Iterable[np.ndarray]) -> bytes:
@@ -48,15 +62,14 @@ def unpack_arrays(packed: bytes) -> list[np.ndarray]:
     return arrays
 
 
-def map_matrix(function: Callable[[np.ndarray], np.ndarray], columns: Sequence[Column]) -> Column:
-    """A double per row, computed batch-wise from the matrix of `columns`. NaN stands for null."""
+def map_matrix(function: Callable[[np.ndarray], np.ndarray], vector: Column) -> Column:
+    """A double per row, computed batch-wise from the matrix of vectors. NaN stands for null."""
 
     @F.arrow_udf("double")
-    def apply(*arrays: pa.Array) -> pa.Array:
-        values = np.column_stack([array.to_numpy(zero_copy_only=False) for array in arrays])
-        return pa.array(function(values), pa.float64(), from_pandas=True)
+    def apply(vectors: pa.Array) -> pa.Array:
+        return pa.array(function(matrix(vectors)), pa.float64(), from_pandas=True)
 
-    return apply(*columns)
+    return apply(vector)
 
 
 def _combined(summaries: Summaries, merge: Merge) -> Summaries:

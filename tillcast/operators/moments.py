@@ -16,13 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.columns import as_doubles
+from tillcast.functions.columns import as_vector
 from tillcast.operators.arrays import (
     Summaries,
     aggregate_arrays,
     collect_arrays,
-    distinct_rows,
     matrix,
+    split_by_key,
 )
 
 
@@ -106,19 +106,14 @@ def moments_by(
     finish: Callable[[Moments], np.ndarray] = Moments.pack,
 ) -> DataFrame:
     """`(key, values)` per group of the integer `keys`, where `values` is `finish(its moments)`."""
-    key_names = [f"_key{i}" for i in range(len(keys))]
 
     def summarize(batch: pa.RecordBatch) -> Summaries:
-        values = matrix(batch, columns)
-        if not key_names:
-            return [((), Moments.of(values).pack())]
-        groups, group_of = distinct_rows(matrix(batch, key_names))
-        parts = np.split(values[group_of.argsort()], np.bincount(group_of).cumsum()[:-1])
-        return [(tuple(key), Moments.of(part).pack()) for key, part in zip(groups.tolist(), parts)]
-
-    key_columns = (F.col(key).cast("long").alias(name) for key, name in zip(keys, key_names))
+        values = matrix(batch["vector"])
+        groups = split_by_key(matrix(batch["key"]), values) if keys else [((), values)]
+        return [(key, Moments.of(part).pack()) for key, part in groups]
+
     return aggregate_arrays(
-        rows.select(*key_columns, *as_doubles(columns)),
+        rows.select(F.array(*keys).cast("array<long>").alias("key"), as_vector(columns)),
         summarize,
         merge=lambda a, b: Moments.unpack(a).merge(Moments.unpack(b)).pack(),
         finish=lambda key, flat: finish(Moments.unpack(flat)),

@@ -18,11 +18,10 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str) -> tuple[Dat
     The rows are sorted in range partitions and numbered within each, and every partition is then
     shifted by the sizes of those before it.
     """
-    # The tie-breaker lets a range end inside a run of equal rows. It is assigned after a sort, so
-    # that a retried task gives the same rows the same values.
+    # The tie-breaker lets a range end inside a run of equal rows. Unlike a random salt, it is the
+    # same when a task is retried.
     numbered = checkpoint(
-        rows.sortWithinPartitions(*order, *(c for c in rows.columns if c not in order))
-        .withColumn("_tie", F.monotonically_increasing_id())
+        rows.withColumn("_tie", F.spark_partition_id())
         .repartitionByRange(*order, "_tie")
         .drop("_tie")
         .sortWithinPartitions(*order)

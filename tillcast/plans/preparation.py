@@ -83,6 +83,11 @@ def _stacked(history: DataFrame, requests: DataFrame, history_dataset: Column) -
     return history.unionByName(requests, allowMissingColumns=True)
 
 
+def suite_table(history: DataFrame, requests: DataFrame) -> DataFrame:
+    rows = _stacked(history, requests, F.lit("history"))
+    return rows.select("dataset", *SERIES_WEEK, LABEL, *SUITE_PREDICTORS, "complete")
+
+
 @dataclass(frozen=True)
 class SuitePreparation:
     """Fill conditions with their means, join, clip negatives and code the categories.
@@ -122,8 +127,7 @@ class SuitePreparation:
         return self._prepare(self.tables.requests, CLIPPED_IN_REQUESTS, SUITE_PREDICTORS)
 
     def all_rows(self) -> DataFrame:
-        rows = _stacked(self.history(), self.requests(), F.lit("history"))
-        return rows.select("dataset", *SERIES_WEEK, LABEL, *SUITE_PREDICTORS, "complete")
+        return suite_table(self.history(), self.requests())
 
     def _prepare(self, rows: DataFrame, clipped: Sequence[str], needed: Sequence[str]) -> DataFrame:
         conditions = fill_values(distinct_conditions(self.tables.conditions), self.means)
