@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillcast.functions.columns import as_vector
 from tillcast.functions.metrics import holiday_weight
 from tillcast.models.base import Regressor
 from tillcast.models.linear import LinearModel
-from tillcast.operators.arrays import Summaries, aggregate_arrays, collect_arrays, matrix
+from tillcast.operators.arrays import (
+    Summaries,
+    aggregate_arrays,
+    collect_arrays,
+    pack_matrices,
+    unpack_matrices,
+)
 from tillcast.operators.moments import Moments, total_moments
 from tillcast.sources.scratch import checkpoint
 
@@ -31,24 +36,13 @@ def _whitening(moments: Moments) -> np.ndarray:
     return scale[:, None] * directions[kept].T / strengths[kept] * np.sqrt(moments.n_rows)
 
 
-def _packed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows as checkpointed matrices, which every pass reads without converting them again."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            yield pa.record_batch({"matrix": [matrix(batch["vector"]).tobytes()]})
-
-    return checkpoint(rows.select(as_vector(columns)).mapInArrow(pack, "matrix binary"))
-
-
 def _try_candidates(
     rows: DataFrame, centre: np.ndarray, whitening: np.ndarray, candidates: np.ndarray, floor: float
 ) -> tuple[np.ndarray, float, np.ndarray]:
     """In one pass: the best of the candidate terms, its error and the reweighting step from it."""
 
     def summarize(batch: pa.RecordBatch) -> Summaries:
-        for packed in batch["matrix"]:
-            values = np.frombuffer(packed.as_buffer()).reshape(-1, len(centre) + 2)
+        for values in unpack_matrices([batch]):
             design = np.column_stack([np.ones(len(values)), (values[:, :-2] - centre) @ whitening])
             labels, weights = values[:, -2], values[:, -1]
             for number, residuals in enumerate(labels - candidates @ design.T):
@@ -84,7 +78,7 @@ class WeightedAbsoluteError(Regressor):
         terms = np.append(moments.mean[-1], covariances @ whitening)
         if moments.std[-1] > 0:
             weighted = rows.withColumn("_weight", holiday_weight(self.holiday_flag))
-            packed = _packed(weighted, [*predictors, label, "_weight"])
+            packed = checkpoint(pack_matrices(weighted, [*predictors, label, "_weight"]))
             terms = self._descend(packed, centre, whitening, terms, moments.std[-1])
         slopes = whitening @ terms[1:]
         return LinearModel.from_terms(predictors, np.append(terms[0] - slopes @ centre, slopes))

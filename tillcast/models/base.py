@@ -34,7 +34,7 @@ class Model(ABC):
         )
 
     def release(self) -> None:
-        """Free any scratch space that the model holds. It cannot predict afterwards."""
+        """Free the model's scratch space. Its predictions stay valid, but it can make no more."""
 
 
 class Regressor(ABC):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 from io import BytesIO
 from itertools import batched, groupby
@@ -14,6 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.columns import as_vector
+
 Key = tuple[int, ...]
 Summaries = Iterable[tuple[Key, np.ndarray]]
 Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -30,6 +32,12 @@ def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
+def require_complete(values: np.ndarray) -> np.ndarray:
+    if not np.isfinite(values).all():
+        raise ValueError("Cannot fit on null or infinite values; keep complete rows only")
+    return values
+
+
 def distinct_rows(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct rows of a matrix, and for each row its place among them."""
     data = pa.py_buffer(np.ascontiguousarray(values))
@@ -47,6 +55,35 @@ def split_by_key(keys: np.ndarray, values: np.ndarray) -> Iterator[tuple[Key, np
     return zip(map(tuple, distinct.tolist()), parts)
 
 
+def runs_of(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that sorts `keys`, their distinct values, and where each starts in that order."""
+    order = keys.argsort(kind="stable")
+    starts = np.flatnonzero(np.append(True, np.diff(keys[order])))
+    return order, keys[order[starts]], starts
+
+
+def pack_matrices(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A row per batch: the bytes of its `matrix`, its `n_rows` and each column's `low` and `high`.
+
+    Checkpointed in this form, training rows can be read many times without being converted again.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            values = require_complete(matrix(batch["vector"]))
+            extent = {"n_rows": len(values), "low": values.min(axis=0), "high": values.max(axis=0)}
+            yield pa.RecordBatch.from_pylist([{"matrix": values.tobytes(), **extent}])
+
+    schema = "matrix binary, n_rows long, low array<double>, high array<double>"
+    return rows.select(as_vector(columns)).mapInArrow(pack, schema)
+
+
+def unpack_matrices(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in batches:
+        for packed, n_rows in zip(batch["matrix"], batch["n_rows"].to_pylist()):
+            yield np.frombuffer(packed.as_buffer()).reshape(n_rows, -1)
+
+
 def pack_arrays(arrays: Iterable[np.ndarray]) -> bytes:
     """Several arrays as one binary value, which Spark moves far faster than their elements."""
     with BytesIO() as stream:

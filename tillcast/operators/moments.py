@@ -22,6 +22,7 @@ from tillcast.operators.arrays import (
     aggregate_arrays,
     collect_arrays,
     matrix,
+    require_complete,
     split_by_key,
 )
 
@@ -49,9 +50,7 @@ class Moments(NamedTuple):
 
     @classmethod
     def of(cls, values: np.ndarray) -> Moments:
-        mean = values.mean(axis=0)
-        if not np.isfinite(mean).all():
-            raise ValueError("Cannot fit on null or infinite values; keep complete rows only")
+        mean = require_complete(values).mean(axis=0)
         factor = _triangular_factor(values - mean)
         return cls(len(values), mean, values.min(axis=0), values.max(axis=0), factor)
 
