@@ -18,7 +18,7 @@ STORES = [
     (FAR_STORE, "B", 2**31 - 1),
 ]
 UNLISTED_STORE = 99
-PLANNERS = ["head_office", "Head Office", "équipe/北 50%+", "", "007", "a=b*"]
+PLANNERS = ["head_office", "Head Office", "équipe/北 50%+" * 30, "", "007", "a=b*"]
 
 # Deliberately damaged files.
 HISTORY_TEXTS = [

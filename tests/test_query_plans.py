@@ -32,12 +32,13 @@ def executed_plan(rows) -> str:
     ],
     ids=lambda job: job.__name__,
 )
-def test_row_level_jobs_stay_in_the_jvm_and_need_no_single_task_or_broadcast(
+def test_row_level_jobs_stay_in_the_jvm_and_need_no_single_task_or_table_broadcast(
     spark, configure, small_dir, job
 ):
     configure(NO_BROADCASTS)
     plan = executed_plan(job(spark, small_dir))
-    assert not re.search("SinglePartition|Broadcast|Cartesian|Python|Arrow", plan)
+    assert not re.search("SinglePartition|NestedLoop|Cartesian|Python|Arrow", plan)
+    assert set(re.findall(r"BroadcastExchange.*\n\W*(\w+)", plan)) <= {"LocalTableScan"}
 
 
 def test_both_joins_split_a_dominant_store_week(spark, configure, medium_dir):

@@ -5,6 +5,7 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.support import (
     assert_same_rows,
@@ -314,6 +315,8 @@ def test_store_trees_beat_store_means_and_small_stores_get_one_leaf(spark, mediu
 
 
 def test_the_command_line_passes_typed_options_to_a_job(spark, small_dir, tmp_path):
-    options = ["--data-dir", small_dir, "--cutoff", "2000-01-01", "--result", str(tmp_path)]
+    options = ["--data-dir", small_dir, "--cutoff", "2000-01-01", "--result", f"{tmp_path}/result"]
     cli.main(["time_split", *options])
-    assert set(pd.read_parquet(tmp_path).dataset) == {"validation"}
+    assert set(pd.read_parquet(tmp_path / "result").dataset) == {"validation"}
+    with pytest.raises(AnalysisException, match="already exists"):
+        cli.main(["time_split", *options])

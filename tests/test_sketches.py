@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tests.support import run_sql
+from tests.support import run_sql, tuples
 from tillcast.plans import planners, quality
 from tillcast.plans.history_sql import ENRICHED_SALES
 from tillcast.plans.planners_sql import PLAN_PAIRS
@@ -46,6 +46,24 @@ def test_series_counts(spark, data_dir):
     assert (abs(result[:, 2:] - expected[:, 2:]) <= np.maximum(0.05 * expected[:, 2:], 2)).all()
 
 
+def test_series_counts_beyond_the_sketch_size_ignore_order_and_repeats(spark, tmp_path):
+    rows = spark.range(100_000).selectExpr(
+        "id div 3 AS store",
+        "id % 3 AS dept",
+        "DATE '2012-01-20' + int(id % 4) * 7 AS week_date",
+        "1D AS weekly_sales",
+        "false AS is_holiday",
+    )
+
+    def counts(history, folder):
+        history.write.parquet(str(folder / "sales_history.parquet"))
+        return tuples(quality.approx_series_counts(spark, str(folder)).drop("n_rows"))
+
+    once = counts(rows.coalesce(1), tmp_path / "once")
+    assert once == counts(rows.union(rows).repartition(5), tmp_path / "twice")
+    assert once[-1][1:] == pytest.approx((33_334, 3, 100_000), rel=0.03)
+
+
 def test_error_bands(spark, data_dir):
     pairs = run_sql(data_dir, PLAN_PAIRS).to_pandas()
     residuals = (pairs.weekly_sales - pairs.planned_sales).groupby([pairs.planner, pairs.dept])

@@ -25,7 +25,6 @@ from tillcast.plans import (
     suite,
 )
 from tillcast.session import build_session
-from tillcast.sources.stored import write_table
 from tillcast.streaming import conditions, reports, requests
 
 _JOB_MODULES = (
@@ -61,7 +60,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
         command.add_argument("--data-dir", required=True, help="folder of the input tables")
-        command.add_argument("--result", help="write the result here as Parquet, not to the screen")
+        command.add_argument("--result", help="new folder for the result, instead of the screen")
         for option in list(inspect.signature(job).parameters.values())[2:]:
             command.add_argument(
                 f"--{option.name.replace('_', '-')}",
@@ -77,6 +76,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     job, result_path = options.pop("job"), options.pop("result")
     result = job(build_session(), **options)
     if result_path:
-        write_table(result, result_path)
+        result.write.parquet(result_path)
     else:
         result.show(50, truncate=False)

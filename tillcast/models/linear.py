@@ -77,7 +77,7 @@ class LinearModel(Model):
         lookup = small_table(rows.sparkSession, terms, f"{key} int, _terms array<double>")
         predictors = next((model.predictors for model in models.values()), [])
         prediction = linear_prediction("_terms", predictors)
-        return rows.join(lookup, key).withColumn(output, prediction).drop("_terms")
+        return rows.join(F.broadcast(lookup), key).withColumn(output, prediction).drop("_terms")
 
     def rmse_on(self, moments: Moments) -> float:
         """The root mean squared error on the rows that `moments` describe."""

@@ -93,10 +93,13 @@ def assign_series_folds(
 
 
 def assign_global_folds(
-    rows: DataFrame, folds: int = GLOBAL_FOLDS, order: Sequence[str] = (*SERIES, *WEEK_ORDER)
+    rows: DataFrame,
+    folds: int = GLOBAL_FOLDS,
+    order: Sequence[str] = (*SERIES, *WEEK_ORDER),
+    allow_empty_folds: bool = False,
 ) -> DataFrame:
     """Add `row_pos` and a `fold` that cuts the whole ordered table into contiguous blocks."""
     numbered, total = with_position(rows, order, "row_pos")
-    if total < folds:
+    if total < folds and not allow_empty_folds:
         raise ValueError(f"Cannot cut {total} rows into {folds} folds: fewer rows than folds")
     return numbered.withColumn(FOLD, _block_of(F.col("row_pos"), F.lit(total), folds))

@@ -39,7 +39,8 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str) -> tuple[Dat
         "_range int, _shift long",
     )
     position = (F.col("_serial") + F.col("_shift")).alias(name)
-    return numbered.join(shifts, "_range").select(*rows.columns, position), starts[-1]
+    # There is one shift per shuffle partition, however many rows there are.
+    return numbered.join(F.broadcast(shifts), "_range").select(*rows.columns, position), starts[-1]
 
 
 def with_group_position(

@@ -52,7 +52,7 @@ def neural_holdout_predictions(spark: SparkSession, data_dir: str, seed: int = 0
         F.lit(low).alias("label_min"),
         F.lit(high).alias("label_max"),
         SCALED_PREDICTION,
-        model.scale.restored(LABEL, F.col(SCALED_PREDICTION)).alias(PREDICTION),
+        model.in_label_units(SCALED_PREDICTION).alias(PREDICTION),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillcast.functions import metrics
 from tillcast.functions.columns import forecast_id, month_label
 from tillcast.schemas import LABEL, SERIES, SERIES_WEEK
-from tillcast.sources.forecast_files import write_forecast
+from tillcast.sources.forecast_files import write_forecasts_by
 from tillcast.sources.scratch import checkpoint, output_folder
 from tillcast.sources.tables import Tables
 
@@ -49,10 +49,10 @@ def export_forecast_csv(
     With `single_file`, a planner gets one file, sorted by store, department and week.
     """
     plans = Tables(spark, data_dir).plans.distinct()
-    return write_forecast(
+    return write_forecasts_by(
         plans.withColumns({"id": forecast_id(), LABEL: F.col(PLAN)}),
+        "planner",
         f"{output_folder(spark, output_dir, 'plan-export')}/forecasts",
-        folder_by="planner",
         single_file_order=SERIES_WEEK if single_file else (),
     )
 

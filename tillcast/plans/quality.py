@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.operators.folds import SERIES_FOLDS
-from tillcast.operators.joins import distinct_conditions, enrich
+from tillcast.operators.joins import distinct_conditions, enrich, left_join
 from tillcast.operators.profiling import describe_columns, null_counts, per_column, preview, stack
 from tillcast.schemas import LABEL, MEASURES, MODEL_INPUTS, SERIES, SERIES_WEEK, STORE_WEEK
 from tillcast.session import widened
@@ -16,7 +16,7 @@ from tillcast.sources.tables import Tables
 
 # A percentile is off by at most one position in this many.
 QUANTILE_ACCURACY = 2_000
-# Distinct-count sketches have 2**14 registers, for a standard error below 1%.
+# Distinct-count sketches keep the 2**14 smallest hashes, for a standard error below 1%.
 SKETCH_BITS = 14
 
 # How many of the `n` rows that share a key fail each check.
@@ -59,16 +59,13 @@ def validate_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     traded = tables.history.select(*SERIES).distinct().withColumn("has_history", F.lit(True))
     traded_types = (
-        stores.join(traded.select("store").distinct(), "store")
+        stores.join(tables.history.select("store").distinct(), "store")
         .select("store_type", F.lit(True).alias("type_has_history"))
         .distinct()
     )
-    requests = (
-        enrich(tables.requests.groupBy(*SERIES_WEEK).agg(rows, holidays), stores, flags)
-        .join(traded, list(SERIES), "left")
-        .join(traded_types, "store_type", "left")
-    )
-    conditions = tables.conditions.groupBy(*STORE_WEEK).agg(rows).join(stores, "store", "left")
+    requests = tables.requests.groupBy(*SERIES_WEEK).agg(rows, holidays)
+    requests = left_join(enrich(requests, left_join(stores, traded_types), flags), traded)
+    conditions = left_join(tables.conditions.groupBy(*STORE_WEEK).agg(rows), stores)
     checks = {
         "sales_history": _check_counts(enrich(history, stores, flags), _HISTORY_CHECKS),
         "forecast_requests": _check_counts(requests, _REQUEST_CHECKS),
@@ -164,6 +161,7 @@ def approx_series_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many stores, departments and series traded per month, per year and overall.
 
     The history is read once into monthly sketches, which are then merged for the longer periods.
+    They are theta sketches, whose estimates depend on neither the order nor the repeats of rows.
     """
     counted = {"n_stores": "store", "n_depts": "dept", "n_series": F.xxhash64(*SERIES)}
     periods = F.expr("array(date_format(month, 'yyyy-MM'), date_format(month, 'yyyy'), 'all')")
@@ -172,12 +170,15 @@ def approx_series_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         .history.groupBy(F.trunc("week_date", "month").alias("month"))
         .agg(
             F.count("*").alias("n_rows"),
-            *(F.hll_sketch_agg(value, SKETCH_BITS).alias(name) for name, value in counted.items()),
+            *(F.theta_sketch_agg(key, SKETCH_BITS).alias(name) for name, key in counted.items()),
         )
         .withColumn("period", F.explode(periods))
         .groupBy("period")
         .agg(
             F.sum("n_rows").alias("n_rows"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
+            *(
+                F.theta_sketch_estimate(F.theta_union_agg(name, SKETCH_BITS)).alias(name)
+                for name in counted
+            ),
         )
     )

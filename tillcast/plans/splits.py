@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -67,7 +68,10 @@ def _holdout_sizes(assigned: DataFrame) -> DataFrame:
 def fold_split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare both fold schemes by split size, holiday rows and series that training never sees."""
     history = Tables(spark, data_dir).history
-    schemes = {"series": folds.assign_series_folds, "global": folds.assign_global_folds}
+    schemes = {
+        "series": folds.assign_series_folds,
+        "global": partial(folds.assign_global_folds, allow_empty_folds=True),
+    }
     sizes = for_each(spark, schemes, lambda assign: _holdout_sizes(assign(history)))
     holdouts = stack(sizes, "scheme")
     train_rows = F.sum("holdout_rows").over(Window.partitionBy("scheme")) - F.col("holdout_rows")

@@ -13,14 +13,16 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder:
-            if context.master != "local" and not context.master.startswith("local["):
-                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="tillcast-")
-        context.setCheckpointDir(folder)
+    """This application's folder under the session's setting. Only local mode can do without one."""
+    context, current = spark.sparkContext, spark.sparkContext.getCheckpointDir()
+    if configured := spark.conf.get(CHECKPOINT_SETTING, None):
+        system, location = file_system(spark, configured)
+        if not (current or "").startswith(f"{system.makeQualified(location)}/"):
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if context.master != "local" and not context.master.startswith("local["):
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillcast-"))
     return context.getCheckpointDir()
 
 
