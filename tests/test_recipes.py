@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.ml.regression import LinearRegression
 
 from tests.support import (
     assert_same_rows,
@@ -18,6 +19,8 @@ from tests.support import (
 )
 from tillcast import cli
 from tillcast.functions.columns import forecast_id
+from tillcast.models.linear import Ridge
+from tillcast.models.sparkml import SparkMLRegressor
 from tillcast.models.trees.extra_trees import ExtraTreesModel
 from tillcast.operators.folds import CUTOFF
 from tillcast.plans import features, grouped, neural, preparation, selection, series, suite
@@ -30,7 +33,7 @@ from tillcast.plans.preparation_sql import (
     SUITE_TRAINING_ROWS,
 )
 from tillcast.plans.splits_sql import in_global_folds, in_series_folds
-from tillcast.plans.suite_sql import RIDGE_FORECAST
+from tillcast.plans.suite_sql import REPORT_PREDICTIONS, RIDGE_FORECAST
 from tillcast.schemas import CSV_HEADERS, LABEL, MODEL_INPUTS
 from tillcast.sources.tables import Tables
 
@@ -186,6 +189,19 @@ def test_suite_runs_from_csv_inputs_to_forecasts_and_reports(spark, small_dir, t
     assert scores.where("train_rmse < label_std AND cv_mean BETWEEN cv_min AND cv_max").count() == 5
 
 
+def test_any_mllib_estimator_and_predictors_can_make_the_forecast(spark, small_dir, tmp_path):
+    models = {"mllib": SparkMLRegressor(LinearRegression()), "built_in": Ridge(alpha=0)}
+    forecasts = suite.forecast_with(Tables(spark, small_dir), models, str(tmp_path), ["store_size"])
+    assert_same_rows(forecasts["mllib"], forecasts["built_in"])
+
+
+def test_a_saved_model_scores_reports_without_the_history(spark, awkward_dir, tmp_path):
+    suite.save_ridge_model(Tables(spark, awkward_dir), str(tmp_path))
+    without_history = Tables(spark, awkward_dir, paths={"sales_history": "/nowhere"})
+    scored = suite.score_reports(without_history, str(tmp_path))
+    assert_same_rows(scored, run_sql(awkward_dir, REPORT_PREDICTIONS))
+
+
 def test_extra_trees_reproduce_training_rows_and_beat_the_mean_later(spark, small_dir):
     result = series.extra_trees_holdout_predictions(spark, small_dir)
     seen = f"""

@@ -28,10 +28,11 @@ class Model(ABC):
         cls, models: Mapping[int, Model], rows: DataFrame, key: str, output: str = PREDICTION
     ) -> DataFrame:
         """Predict each row with the model that its `key` column names. Other rows are left out."""
-        return union_all(
-            model.predict(rows.where(F.col(key) == value), output)
+        predictions = (
+            partial(model.predict, rows.where(F.col(key) == value), output)
             for value, model in models.items()
         )
+        return union_all(concurrently(rows.sparkSession, predictions))
 
     def release(self) -> None:
         """Free the model's scratch space. Its predictions stay valid, but it can make no more."""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
@@ -60,10 +59,10 @@ class LinearModel(Model):
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LinearModel:
-        return cls(**json.loads(files.read_text(spark, path)))
+        return cls(**files.load_json(spark, path))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        files.write_text(spark, path, json.dumps(asdict(self), indent=2))
+        files.save_json(spark, path, asdict(self))
 
     def predict(self, rows: DataFrame, output: str = PREDICTION) -> DataFrame:
         terms = ", ".join(map(literal, (self.intercept, *self.slopes)))

@@ -6,7 +6,6 @@ later reports alike. It keeps every row, and any extra columns that the rows car
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -21,6 +20,7 @@ from tillcast.operators.joins import distinct_conditions, enrich, left_join
 from tillcast.schemas import LABEL, MARKDOWNS, MEASURES, SERIES, SERIES_WEEK, STORE_WEEK
 from tillcast.session import concurrently, widened
 from tillcast.sources import files
+from tillcast.sources.scratch import scratch_table
 from tillcast.sources.tables import Tables
 
 # The predictors of each recipe, in model order.
@@ -112,11 +112,11 @@ class SuitePreparation:
 
     @classmethod
     def load(cls, tables: Tables, folder: str) -> SuitePreparation:
-        means = json.loads(files.read_text(tables.spark, f"{folder}/means.json"))
+        means = files.load_json(tables.spark, f"{folder}/means.json")
         return cls(tables, means, CategoryCodes.load(tables.spark, f"{folder}/codes"))
 
     def save(self, folder: str) -> None:
-        files.write_text(self.tables.spark, f"{folder}/means.json", json.dumps(self.means))
+        files.save_json(self.tables.spark, f"{folder}/means.json", self.means)
         self.codes.save(f"{folder}/codes")
 
     def history(self, rows: DataFrame | None = None) -> DataFrame:
@@ -165,6 +165,9 @@ class SeriesPreparation:
 
     def _prepare(self, rows: DataFrame, zero_filled: Sequence[str]) -> DataFrame:
         conditions = distinct_conditions(self.tables.conditions, ["temperature", *SERIES_MARKDOWNS])
+        if rows.isStreaming:
+            # Otherwise every micro-batch would remove the repeats anew.
+            conditions = scratch_table(conditions)
         filled = fill_zero(enrich(rows, self.tables.stores, conditions), zero_filled)
         derived = {**_as_numbers("is_holiday"), "month": F.month("week_date")}
         return one_hot(filled, "store_type", TYPE_INDICATORS).withColumns(derived)

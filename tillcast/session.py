@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pyarrow as pa
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -22,6 +22,13 @@ RECOMMENDED_SETTINGS = {
     # One store can hold a third of the sales, so split skewed joins even at the cost of a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams remember every report, which is more than executor memory should hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Recording the Python call site of every expression slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -30,11 +37,9 @@ def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
     """Start a session with the recommended settings, which `settings` may override."""
-    conf = SparkConf().setAppName("tillcast")
-    conf.setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName("tillcast")
+    builder = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -52,11 +57,6 @@ def work_partitions(spark: SparkSession) -> int:
     return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows evenly over the cluster, ahead of many passes or much work per row."""
-    return rows.repartition(work_partitions(rows.sparkSession))
-
-
 def widened(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A stored table, rebalanced by `keys` if it has too few file splits to occupy the cluster."""
     is_narrow = 2 * table.rdd.getNumPartitions() <= task_slots(table.sparkSession)

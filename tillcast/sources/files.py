@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import json
+from contextlib import closing, suppress
+
 from pyspark.sql import SparkSession
 
+_SPARE = ".spare"
+
 
 def file_system(spark: SparkSession, path: str):
     """The Hadoop `FileSystem` and `Path` objects for `path`."""
@@ -21,25 +26,25 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    system, location = file_system(spark, path)
-    stream = system.open(location)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+def save_json(spark: SparkSession, path: str, value: dict) -> None:
+    """Write `value` twice, first as a spare, so that a stop at any moment leaves a whole copy."""
+    for copy in (path + _SPARE, path):
+        system, location = file_system(spark, copy)
+        with closing(system.create(location, True)) as stream:
+            stream.write(json.dumps(value, indent=2).encode())
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a draft and rename it into place, so that a reader never sees half of the text."""
-    system, location = file_system(spark, path)
-    draft = location.suffix(".draft")
-    stream = system.create(draft, True)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    overwrite[0] = hadoop.Options.Rename.OVERWRITE
-    hadoop.FileUtil.rename(system, draft, location, overwrite)
+def find_json(spark: SparkSession, path: str) -> dict | None:
+    """The dictionary that `save_json` last got to write in full; None if there is none."""
+    for copy in (path, path + _SPARE):
+        system, location = file_system(spark, copy)
+        if system.exists(location):
+            with closing(system.open(location)) as stream, suppress(json.JSONDecodeError):
+                return json.loads(bytes(stream.readAllBytes()))
+    return None
+
+
+def load_json(spark: SparkSession, path: str) -> dict:
+    if (value := find_json(spark, path)) is None:
+        raise FileNotFoundError(path)
+    return value

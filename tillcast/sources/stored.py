@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -47,7 +46,8 @@ class PartitionedTable:
 
     A merge rewrites only the partitions that it touches. Their new content is first staged in full
     beside the table and then copied in. A merge that stops while staging has changed nothing, and
-    one that stops while copying is finished by the next read or merge.
+    one that stops while copying is finished by the next read or merge. The staged copy stays until
+    the next merge replaces it; Spark's readers ignore it.
     """
 
     spark: SparkSession
@@ -56,7 +56,7 @@ class PartitionedTable:
     partition: str
 
     def exists(self) -> bool:
-        return files.exists(self.spark, self._state_path)
+        return files.find_json(self.spark, self._state_path) is not None
 
     def read(self) -> DataFrame:
         if not self.exists():
@@ -118,11 +118,10 @@ class PartitionedTable:
         return f"{self.path}/_merge_state.json"
 
     def _state(self) -> dict:
-        return json.loads(files.read_text(self.spark, self._state_path))
+        return files.load_json(self.spark, self._state_path)
 
     def _record(self, copying: bool, change_id: int | None) -> None:
-        state = json.dumps({"copying": copying, "change_id": change_id})
-        files.write_text(self.spark, self._state_path, state)
+        files.save_json(self.spark, self._state_path, {"copying": copying, "change_id": change_id})
 
     def _finish_merge(self) -> None:
         state = self._state()

@@ -1,7 +1,7 @@
 """Jobs on the feed of sales reports.
 
-No report is ever too late to count, so there is no watermark and the state grows with the feed. Run
-them with Spark's RocksDB state store once that state outgrows executor memory.
+No report is ever too late to count, so there is no watermark and the state grows with the feed.
+That is why `build_session` selects Spark's RocksDB state store.
 """
 
 from __future__ import annotations

@@ -15,7 +15,7 @@ from tillcast.plans.ingest import archived_files
 from tillcast.plans.preparation import SERIES_PREDICTORS, SeriesPreparation
 from tillcast.plans.series import training_rows
 from tillcast.schemas import LABEL, SERIES_WEEK
-from tillcast.session import concurrently, spread
+from tillcast.session import concurrently, work_partitions
 from tillcast.sources import files, raw_csv
 from tillcast.sources.forecast_files import SERIES_LAYOUT, headed, read_forecast
 from tillcast.sources.scratch import output_folder
@@ -87,8 +87,9 @@ def stream_request_files(
     folder = output_folder(spark, output_dir, "request-files")
     archived = archived_files(Tables(spark, data_dir), raw_csv.REQUEST_FILES.kind)
     if not files.is_complete(spark, landing := f"{folder}/landing"):
-        restored = spread(archived.select("file_id", "csv_text")).write.partitionBy("file_id")
-        restored.mode("overwrite").option("partitionOverwriteMode", "static").text(landing)
+        texts = archived.select("file_id", "csv_text").repartition(work_partitions(spark))
+        writer = texts.write.partitionBy("file_id").option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").text(landing)
     files_per_batch = max(1, ceil(archived.count() / REPLAY_BATCHES))
     wait_for([start_request_files(spark, landing, folder, files_per_batch)])
     return request_table(spark, folder).read().drop("month")
@@ -102,7 +103,7 @@ def start_score_requests(
     The first start fits a ridge model and saves it; later starts go on with that same model.
     """
     spark, model_path = tables.spark, f"{folder}/model.json"
-    if not files.exists(spark, model_path):
+    if files.find_json(spark, model_path) is None:
         fitted = Ridge(alpha=0.05).fit(training_rows(tables), SERIES_PREDICTORS, LABEL)
         fitted.save(spark, model_path)
     prepared = SeriesPreparation(tables).requests(requests).withColumn("id", forecast_id())
