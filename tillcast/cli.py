@@ -32,8 +32,9 @@ _JOB_MODULES = (
     *(baselines, suite, series, neural, selection, grouped),
     *(requests, reports, conditions),
 )
-# How to read an option, by the annotation of the job's parameter. Any other is text.
+# How to read an option, by the annotation of the job's parameter. Others are for Python callers.
 _OPTION_TYPES = {
+    "str | None": {"type": str},
     "int": {"type": int},
     "float": {"type": float},
     "date": {"type": date.fromisoformat},
@@ -62,12 +63,13 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--data-dir", required=True, help="folder of the input tables")
         command.add_argument("--result", help="new folder for the result, instead of the screen")
         for option in list(inspect.signature(job).parameters.values())[2:]:
-            command.add_argument(
-                f"--{option.name.replace('_', '-')}",
-                default=option.default,
-                help="default: %(default)s",
-                **_OPTION_TYPES.get(option.annotation, {}),
-            )
+            if option.annotation in _OPTION_TYPES:
+                command.add_argument(
+                    f"--{option.name.replace('_', '-')}",
+                    default=option.default,
+                    help="default: %(default)s",
+                    **_OPTION_TYPES[option.annotation],
+                )
     return parser
 
 

@@ -71,8 +71,6 @@ class WeightedAbsoluteError(Regressor):
 
     def fit(self, rows: DataFrame, predictors: Sequence[str], label: str) -> LinearModel:
         moments = total_moments(rows, [*predictors, label])
-        if moments is None:
-            raise ValueError("There are no rows to fit on")
         centre, whitening = moments.mean[:-1], _whitening(moments)
         covariances = moments.factor[:, :-1].T @ moments.factor[:, -1] / moments.n_rows
         terms = np.append(moments.mean[-1], covariances @ whitening)
@@ -83,7 +81,14 @@ class WeightedAbsoluteError(Regressor):
         slopes = whitening @ terms[1:]
         return LinearModel.from_terms(predictors, np.append(terms[0] - slopes @ centre, slopes))
 
-    def _descend(self, rows, centre, whitening, terms, label_std: float) -> np.ndarray:
+    def _descend(
+        self,
+        rows: DataFrame,
+        centre: np.ndarray,
+        whitening: np.ndarray,
+        terms: np.ndarray,
+        label_std: float,
+    ) -> np.ndarray:
         candidates, previous = terms[None], np.inf
         for _ in range(self.max_passes):
             floor = _SMOOTHING * min(previous, label_std)

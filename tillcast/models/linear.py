@@ -107,10 +107,7 @@ class Ridge(Regressor):
         return LinearModel.from_terms(predictors, solve_ridge(moments, self.alpha))
 
     def fit(self, rows: DataFrame, predictors: Sequence[str], label: str) -> LinearModel:
-        moments = total_moments(rows, [*predictors, label])
-        if moments is None:
-            raise ValueError("There are no rows to fit on")
-        return self.solve(moments, predictors)
+        return self.solve(total_moments(rows, [*predictors, label]), predictors)
 
     def fit_per_group(
         self, rows: DataFrame, keys: Sequence[str], predictors: Sequence[str], label: str

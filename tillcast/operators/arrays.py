@@ -20,7 +20,8 @@ Key = tuple[int, ...]
 Summaries = Iterable[tuple[Key, np.ndarray]]
 Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
-_COMBINE_BYTES = 64 << 20
+# How much a task combines before it passes its partial results on.
+COMBINE_BYTES = 64 << 20
 _ROWS_PER_BATCH = 64
 
 
@@ -118,7 +119,7 @@ def _combined(summaries: Summaries, merge: Merge) -> Summaries:
             continue
         held[key] = values.ravel()
         size += values.nbytes
-        if size > _COMBINE_BYTES:
+        if size > COMBINE_BYTES:
             yield from held.items()
             held, size = {}, 0
     yield from held.items()

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.errors import NoTrainingRows
 from tillcast.functions.columns import as_vector
 from tillcast.operators.arrays import (
     Summaries,
@@ -94,7 +95,7 @@ class Moments(NamedTuple):
 def merge_all(parts: Iterable[Moments]) -> Moments:
     parts = list(parts)
     if not parts:
-        raise ValueError("There are no rows to fit on")
+        raise NoTrainingRows
     return reduce(Moments.merge, parts)
 
 
@@ -125,7 +126,6 @@ def collect_moments(rows: DataFrame, key: str, columns: Sequence[str]) -> dict[i
     return {value: Moments.unpack(flat) for (value,), flat in packed.items()}
 
 
-def total_moments(rows: DataFrame, columns: Sequence[str]) -> Moments | None:
-    """The moments of all rows; None if there are none."""
-    packed = collect_arrays(moments_by(rows, [], columns))
-    return Moments.unpack(packed[()]) if packed else None
+def total_moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
+    """The moments of all rows. Raises `NoTrainingRows` if there are none."""
+    return merge_all(map(Moments.unpack, collect_arrays(moments_by(rows, [], columns)).values()))

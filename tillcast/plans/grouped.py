@@ -20,7 +20,7 @@ from tillcast.plans.preparation import (
 )
 from tillcast.schemas import LABEL, SALES_HISTORY, SERIES, SERIES_WEEK
 from tillcast.session import concurrently
-from tillcast.sources.scratch import checkpoint, output_folder
+from tillcast.sources.scratch import checkpoint, output_folder, scratch_table
 from tillcast.sources.stored import PartitionedTable
 from tillcast.sources.tables import Tables
 
@@ -98,7 +98,7 @@ def refresh_forecasts(
         history.merge(tables.reports)
 
     concurrently(spark, [store_first_forecasts, merge_reports])
-    reported = usable_reports(tables.reports).select(*SERIES).distinct()
+    reported = scratch_table(usable_reports(tables.reports).select(*SERIES).distinct())
     affected = (
         rows.join(reported, list(SERIES), "left_semi")
         for rows in (history.read().select(*SALES_HISTORY.names), tables.requests)

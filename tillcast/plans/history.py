@@ -54,23 +54,24 @@ def reports_without_amount(reports: DataFrame) -> DataFrame:
     return reports.where(F.isnull(LABEL))
 
 
-def _latest_wins(stored: DataFrame, reports: DataFrame) -> DataFrame:
-    """Reduce every reported key to its latest figure, counting those merged earlier.
-
-    An original history row has no report time, so it loses to any report; it also shows that its
-    key is not new. The outcome is the same for any order, batching or repetition of reports.
-    """
-    keys = list(SERIES_WEEK)
-    reported = reports.select(*keys).distinct()
+def _latest_per_key(rows: DataFrame) -> DataFrame:
+    """An original history row has no report time, so it loses; it also shows the key is not new."""
     latest = F.max(F.struct(*REPORT_ORDER, LABEL, "is_holiday")).alias("latest")
-    winners = (
-        stored.join(reported, keys, "left_semi")
-        .unionByName(reports)
-        .groupBy(*keys, MONTH)
+    return (
+        rows.groupBy(*SERIES_WEEK, MONTH)
         .agg(latest, F.bool_and("is_new").alias("is_new"))
-        .select(*keys, MONTH, "is_new", "latest.*")
+        .select(*SERIES_WEEK, MONTH, "is_new", "latest.*")
     )
-    return stored.join(reported, keys, "left_anti").unionByName(winners)
+
+
+def _latest_wins(stored: DataFrame, reported: DataFrame) -> DataFrame:
+    """Let each reported key's figure compete with what is stored, which may be a later report.
+
+    The outcome is thus the same for any order, batching or repetition of the reports.
+    """
+    contested = stored.join(reported, list(SERIES_WEEK), "left_semi").unionByName(reported)
+    others = stored.join(reported, list(SERIES_WEEK), "left_anti")
+    return others.unionByName(_latest_per_key(contested))
 
 
 class StoredHistory:
@@ -88,7 +89,7 @@ class StoredHistory:
     def merge(self, reports: DataFrame) -> None:
         """Upsert the reports that have an amount, rewriting only the months that they touch."""
         changes = usable_reports(reports).withColumns({"is_new": F.lit(True), MONTH: month_label()})
-        self.table.merge(changes, _latest_wins)
+        self.table.merge(_latest_per_key(changes), _latest_wins)
 
     def read(self) -> DataFrame:
         return self.table.read().select(*SALES_HISTORY.names, "report_id", "is_new")

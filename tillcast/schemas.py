@@ -12,6 +12,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from tillcast.errors import SchemaError
+
 LABEL = "weekly_sales"
 SERIES = ("store", "dept")
 SERIES_WEEK = ("store", "dept", "week_date")
@@ -89,13 +91,10 @@ CSV_HEADERS = {
 }
 
 
-class SchemaError(ValueError):
-    """An input lacks a declared column or stores it with another type."""
-
-
 def require_columns(table: str, stored: StructType, declared: StructType) -> None:
     """Raise `SchemaError`, naming every declared column that is absent or mistyped."""
-    types = {field.name: field.dataType.simpleString() for field in stored}
+    # Report times are only ever compared with each other, so they may lack a time zone.
+    types = {field.name: field.dataType.simpleString().removesuffix("_ntz") for field in stored}
     problems = [
         f"{field.name} should be {field.dataType.simpleString()} "
         f"but is {types.get(field.name, 'missing')}"

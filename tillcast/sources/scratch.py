@@ -48,7 +48,11 @@ class ScratchFolder:
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, for the smaller side of a join: the planner knows a table's true size."""
+    """Like `checkpoint`, but as a Parquet table, for the smaller side of a join.
+
+    The planner knows a table's true size, so it broadcasts a small one without first shuffling the
+    other side. A large one gets a shuffle of its own, which lets Spark split skewed partitions.
+    """
     path = f"{ScratchFolder(rows.sparkSession, 'table').path}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -15,6 +15,9 @@ from tillcast.functions.columns import quoted
 from tillcast.functions.parsing import NULL_TEXT
 from tillcast.sources import files
 
+# Customary names of exported CSV files, which are accepted besides the table names.
+CSV_ALIASES = {"sales_history": "train", "forecast_requests": "test", "store_weeks": "features"}
+
 CSV_OPTIONS = {
     "header": True,
     "nullValue": NULL_TEXT,
@@ -74,8 +77,8 @@ class Tables:
     def path(self, name: str) -> str:
         if name in self.paths:
             return self.paths[name]
-        for extension in ("parquet", "csv"):
-            if files.exists(self.spark, path := f"{self.folder}/{name}.{extension}"):
+        for file in (f"{name}.parquet", f"{name}.csv", f"{CSV_ALIASES.get(name, name)}.csv"):
+            if files.exists(self.spark, path := f"{self.folder}/{file}"):
                 return path
         raise FileNotFoundError(f"{self.folder} holds neither {name}.parquet nor {name}.csv")
 
@@ -91,7 +94,7 @@ class Tables:
         """The table's declared columns. Raises `SchemaError` if one is missing or mistyped."""
         rows, schema = self.stored(name), schemas.TABLES[name]
         schemas.require_columns(name, rows.schema, schema)
-        return rows if rows.columns == schema.names else rows.select(*schema.names)
+        return rows.to(schema)
 
     @cached_property
     def history(self) -> DataFrame:
