@@ -39,7 +39,7 @@ def test_inferred_reading_takes_bare_carriage_returns_and_missing_values(spark,
 
 
 def test_declared_reading_finds_columns_by_name_or_by_position(spark, tmp_path):
-    shuffled = write(tmp_path / "a.csv", '﻿SIZE,note,store_type,Store\n10,"x, y",A,1\n')
+    shuffled = write(tmp_path / "a.csv", '\ufeffSIZE,note,store_type,Store\n10,"x, y",A,1\n')
     renamed = write(tmp_path / "b.csv", "site,format,area\r1,A,10")
     assert tuples(read_csv_by_name(spark, shuffled, STORES)) == [(1, "A", 10)]
     assert tuples(read_csv_by_position(spark, renamed, STORES)) == [(1, "A", 10)]
@@ -90,7 +90,7 @@ def test_validation_names_every_missing_or_mistyped_column(spark, tmp_path):
 def test_a_folder_of_files_loads_like_the_archive(spark, awkward_dir, tmp_path, kind, job, sql):
     for file_id, file_kind, text in awkward_tables()["csv_files"]:
         if file_kind == kind:
-            write(tmp_path / f"export 2010-{file_id}.csv", text)
+            write(tmp_path / f"export 2010 {file_id}.csv", text)
     assert_same_rows(job(spark, "", csv_folder=str(tmp_path)), run_sql(awkward_dir, sql))
 
 

@@ -28,11 +28,11 @@ def archived_files(tables: Tables, kind: str) -> DataFrame:
     return tables.archive.where(F.col("kind") == kind)
 
 
-def _judged_lines(tables: Tables, layout: raw_csv.Layout, csv_folder: str | None) -> DataFrame:
+def _parsed_lines(tables: Tables, layout: raw_csv.Layout, csv_folder: str | None) -> DataFrame:
     if csv_folder:
-        return layout.judge(raw_csv.folder_lines(tables.spark, csv_folder, layout.read_header))
+        return layout.parse(raw_csv.folder_lines(tables.spark, csv_folder, layout.read_header))
     archived = archived_files(tables, layout.kind)
-    return layout.judge(raw_csv.archive_lines(archived, layout.read_header))
+    return layout.parse(raw_csv.archive_lines(archived, layout.read_header))
 
 
 def _load(
@@ -44,17 +44,17 @@ def _load(
 ) -> DataFrame:
     """Parse the files once; write the valid lines to `table` and the others to `quarantine`."""
     folder = output_folder(tables.spark, output_dir, f"load-{layout.kind}")
-    judged = _judged_lines(tables, layout, csv_folder).persist()
+    parsed = _parsed_lines(tables, layout, csv_folder).persist()
     try:
         table, _ = concurrently(
             tables.spark,
             [
-                lambda: write_table(as_table(raw_csv.valid_lines(judged)), f"{folder}/table"),
-                lambda: write_table(raw_csv.rejected_lines(judged), f"{folder}/quarantine"),
+                lambda: write_table(as_table(raw_csv.valid_lines(parsed)), f"{folder}/table"),
+                lambda: write_table(raw_csv.rejected_lines(parsed), f"{folder}/quarantine"),
             ],
         )
     finally:
-        judged.unpersist()
+        parsed.unpersist()
     return table
 
 
@@ -69,9 +69,9 @@ def quarantine_history_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_folder: str | None = None
 ) -> DataFrame:
     """List each rejected line of the raw sales files with its place and first fault."""
-    judged = _judged_lines(Tables(spark, data_dir), raw_csv.HISTORY_FILES, csv_folder)
+    parsed = _parsed_lines(Tables(spark, data_dir), raw_csv.HISTORY_FILES, csv_folder)
     folder = output_folder(spark, output_dir, "history-quarantine")
-    return write_table(raw_csv.rejected_lines(judged), f"{folder}/quarantine")
+    return write_table(raw_csv.rejected_lines(parsed), f"{folder}/quarantine")
 
 
 def load_features_csv(
@@ -137,7 +137,7 @@ def check_forecast_files(spark: SparkSession, data_dir: str) -> DataFrame:
     A file is accepted if its header is right and it has lines, all of them good and none repeated.
     """
     delivered = archived_files(Tables(spark, data_dir), "forecast")
-    fields, verdict = F.col("fields"), F.col("verdict")
+    fields, outcome = F.col("fields"), F.col("outcome")
     id_text, value = F.get(fields, 0), parsing.as_double(F.get(fields, 1))
     first_fault = (
         F.when(F.coalesce("line_no", F.lit(1)) == 1, None)
@@ -146,16 +146,16 @@ def check_forecast_files(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(value.isNull(), "bad_value")
         .otherwise("good")
     )
-    is_good = verdict == "good"
+    is_good = outcome == "good"
     counts = (
         raw_csv.archive_lines(delivered, _is_forecast_header)
         .withColumn("fields", parsing.split_fields(F.col("raw_line")))
-        .withColumn("verdict", first_fault)
+        .withColumn("outcome", first_fault)
         .groupBy("file_id", F.col("header").alias("header_ok"))
         .agg(
-            F.count(verdict).alias("n_lines"),
+            F.count(outcome).alias("n_lines"),
             *(
-                F.count_if(verdict == name).alias(f"n_{name}")
+                F.count_if(outcome == name).alias(f"n_{name}")
                 for name in ("bad_shape", "bad_id", "bad_value", "good")
             ),
             (F.count_if(is_good) - F.count_distinct(F.when(is_good, id_text))).alias("n_repeated"),

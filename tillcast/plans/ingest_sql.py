@@ -3,12 +3,12 @@
 from tillcast.schemas import MEASURES
 from tillcast.sources.raw_csv_sql import FILES_AND_LINES, day, flag, integer, missing, number
 
-_JUDGED_HISTORY_LINES = f"""
+_PARSED_HISTORY_LINES = f"""
 WITH {FILES_AND_LINES}, placed AS (
     SELECT *, list_transform(['store', 'dept', 'date', 'weekly_sales', 'isholiday'],
         lambda name: list_position(list_transform(header, lambda h: lower(h)), name)) AS p
     FROM lines WHERE kind = 'history'
-), judged AS (
+), parsed AS (
     SELECT file_id, line_no, raw_line,
         {integer("f[p[1]]")} AS store, {integer("f[p[2]]")} AS dept, {day("f[p[3]]")} AS week_date,
         {number("f[p[4]]")} AS weekly_sales, {flag("f[p[5]]")} AS is_holiday,
@@ -22,12 +22,12 @@ WITH {FILES_AND_LINES}, placed AS (
     FROM placed
 )"""
 
-VALID_HISTORY_LINES = f"""{_JUDGED_HISTORY_LINES}
-SELECT file_id, store, dept, week_date, weekly_sales, is_holiday FROM judged WHERE reason IS NULL
+VALID_HISTORY_LINES = f"""{_PARSED_HISTORY_LINES}
+SELECT file_id, store, dept, week_date, weekly_sales, is_holiday FROM parsed WHERE reason IS NULL
 """
 
-REJECTED_HISTORY_LINES = f"""{_JUDGED_HISTORY_LINES}
-SELECT file_id, line_no, reason, raw_line FROM judged WHERE reason IS NOT NULL
+REJECTED_HISTORY_LINES = f"""{_PARSED_HISTORY_LINES}
+SELECT file_id, line_no, reason, raw_line FROM parsed WHERE reason IS NOT NULL
 """
 
 _MEASURE_FIELDS = {name: f"f[{place}]" for place, name in enumerate(MEASURES, 3)}
@@ -75,25 +75,25 @@ SELECT file_id, (place - 1)::INT AS column_pos, column_name,
 FROM counted
 """
 
-FORECAST_FILE_VERDICTS = f"""
-WITH {FILES_AND_LINES}, judged AS (
+FORECAST_FILE_CHECKS = f"""
+WITH {FILES_AND_LINES}, parsed AS (
     SELECT file_id, f[1] AS id, {number("f[2]")} AS amount,
         CASE WHEN len(f) <> 2 THEN 'shape'
              WHEN NOT regexp_full_match(id, '[0-9]+_[0-9]+_[^_]*')
                 OR {day("split_part(id, '_', 3)")} IS NULL THEN 'id'
-             WHEN amount IS NULL THEN 'value' ELSE 'good' END AS verdict
+             WHEN amount IS NULL THEN 'value' ELSE 'good' END AS outcome
     FROM lines
 )
 SELECT file_id,
     coalesce(header IN (['ID', 'Weekly_Sales'], ['Id', 'Weekly_Sales']), false) AS header_ok,
-    count(verdict) AS n_lines,
-    count(*) FILTER (verdict = 'shape') AS n_bad_shape,
-    count(*) FILTER (verdict = 'id') AS n_bad_id,
-    count(*) FILTER (verdict = 'value') AS n_bad_value,
-    count(*) FILTER (verdict = 'good') AS n_good,
-    n_good - count(DISTINCT id) FILTER (verdict = 'good') AS n_repeated,
-    count(*) FILTER (verdict = 'good' AND amount < 0) AS n_negative,
+    count(outcome) AS n_lines,
+    count(*) FILTER (outcome = 'shape') AS n_bad_shape,
+    count(*) FILTER (outcome = 'id') AS n_bad_id,
+    count(*) FILTER (outcome = 'value') AS n_bad_value,
+    count(*) FILTER (outcome = 'good') AS n_good,
+    n_good - count(DISTINCT id) FILTER (outcome = 'good') AS n_repeated,
+    count(*) FILTER (outcome = 'good' AND amount < 0) AS n_negative,
     header_ok AND n_lines > 0 AND n_good = n_lines AND n_repeated = 0 AS accepted
-FROM files LEFT JOIN judged USING (file_id)
+FROM files LEFT JOIN parsed USING (file_id)
 WHERE kind = 'forecast' GROUP BY file_id, header
 """

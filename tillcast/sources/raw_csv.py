@@ -53,7 +53,8 @@ def archive_lines(archive: DataFrame, read_header: HeaderReader) -> DataFrame:
 
 def _file_id(path: Column, modified: Column) -> Column:
     """The number in `file_id=42/...` or `history_42.csv`; else one that grows with file time."""
-    number = F.concat(*(F.regexp_extract(path, _NUMBER_IN_PATH, group) for group in (1, 2)))
+    unescaped = F.regexp_replace(path, "%[0-9A-F]{2}", "_")
+    number = F.concat(*(F.regexp_extract(unescaped, _NUMBER_IN_PATH, group) for group in (1, 2)))
     by_time = F.unix_millis(modified) * 1_000_000 + F.pmod(F.xxhash64(path), F.lit(1_000_000))
     return F.coalesce(number.try_cast("long"), by_time)
 
@@ -139,7 +140,7 @@ class Layout:
             positions = F.sequence(F.lit(1), width)
         return F.struct(width.alias("width"), positions.alias("positions"))
 
-    def judge(self, lines: DataFrame) -> DataFrame:
+    def parse(self, lines: DataFrame) -> DataFrame:
         """Type the lines after the header. `reason` names a line's first fault, or is null."""
         fields, positions = F.col("fields"), F.col("header.positions")
         texts = {name: F.get(fields, positions[i] - 1) for i, name in enumerate(self.schema.names)}
@@ -150,20 +151,22 @@ class Layout:
             unread = F.isnull(name)
             fault = unread & ~is_missing(text) if name in self.optional else unread
             reason = reason.when(fault, f"bad_{_REASON_NAMES.get(name, name)}")
+        # Behind a generator, a line is split once. A filter on `reason` would redo it per check.
+        split_once = F.explode(F.array(split_fields(F.col("raw_line"))))
         return (
             lines.where(F.col("line_no") > 1)
-            .withColumn("fields", split_fields(F.col("raw_line")))
+            .withColumn("fields", split_once)
             .withColumns({c.name: as_type(texts[c.name], c.dataType) for c in self.schema})
             .select("file_id", "line_no", reason.alias("reason"), "raw_line", *self.schema.names)
         )
 
 
-def valid_lines(judged: DataFrame) -> DataFrame:
-    return judged.where(F.isnull("reason")).drop("reason", "raw_line")
+def valid_lines(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.isnull("reason")).drop("reason", "raw_line")
 
 
-def rejected_lines(judged: DataFrame) -> DataFrame:
-    return judged.where(F.isnotnull("reason")).select("file_id", "line_no", "reason", "raw_line")
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.isnotnull("reason")).select("file_id", "line_no", "reason", "raw_line")
 
 
 HISTORY_FILES = Layout("history", schemas.SALES_HISTORY, optional=(schemas.LABEL,), by_name=True)

@@ -60,9 +60,9 @@ def start_request_files(
 
     def merge(located: DataFrame, batch_id: int) -> None:
         ordered = raw_csv.in_reading_order(located).persist()
-        judged = layout.judge(raw_csv.number_lines(ordered, layout.read_header)).persist()
-        lines = raw_csv.valid_lines(judged).withColumn("month", month_label())
-        rejects = raw_csv.rejected_lines(judged)
+        parsed = layout.parse(raw_csv.number_lines(ordered, layout.read_header)).persist()
+        lines = raw_csv.valid_lines(parsed).withColumn("month", month_label())
+        rejects = raw_csv.rejected_lines(parsed)
         try:
             concurrently(
                 spark,
@@ -72,7 +72,7 @@ def start_request_files(
                 ],
             )
         finally:
-            judged.unpersist()
+            parsed.unpersist()
             ordered.unpersist()
 
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
