@@ -1,11 +1,16 @@
 import os
 
+import hypothesis
 import pytest
 
 from tests.awkward import awkward_tables
 from tests.support import write_inputs
 from tillcast.session import TASK_ROWS_SETTING, build_session
 
+# A JVM works beside the tests, so the time that one example takes says nothing.
+hypothesis.settings.register_profile("beside_spark", deadline=None)
+hypothesis.settings.load_profile("beside_spark")
+
 
 @pytest.fixture(scope="session")
 def spark():

@@ -15,6 +15,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name, whatever dots or backticks it holds."""
+    return F.col(quoted(name))
+
+
 def literal(value: str | float | None) -> str:
     """A text, or a double with all its digits, as SQL."""
     if isinstance(value, str):

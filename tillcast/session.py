@@ -17,16 +17,23 @@ DEFAULT_TASK_ROWS = 1_000_000
 
 MAX_CONCURRENT_JOBS = 8
 
-RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    # One store can hold a third of the sales, so split skewed joins even at the cost of a shuffle.
+# Settings that jobs depend on at scale and that a running session accepts; see `tuned`.
+RUNTIME_SETTINGS = {
+    # One key can hold a third of the rows, so split skewed joins even at the cost of a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Rows may be long texts or packed arrays, so their number alone does not bound a batch.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
     # Streams remember every report, which is more than executor memory should hold.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+RECOMMENDED_SETTINGS = {
+    **RUNTIME_SETTINGS,
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -42,6 +49,14 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def tuned(spark: SparkSession) -> SparkSession:
+    """A caller's own session, given those runtime settings that the caller has left unset."""
+    for name, value in RUNTIME_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
 def task_rows(spark: SparkSession) -> int:
     """The most rows of one group that a task may hold. Larger groups are spread over tasks."""
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))

@@ -22,7 +22,10 @@ def _checkpoint_root(spark: SparkSession) -> str:
     elif current is None:
         if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillcast-"))
+        own_folder = tempfile.mkdtemp(prefix="tillcast-")
+        system, location = file_system(spark, f"file:{own_folder}")
+        system.deleteOnExit(location)
+        context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
@@ -41,6 +44,12 @@ class ScratchFolder:
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)
 
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Write `rows` to a new Parquet table in this folder, and read that."""
+        path = f"{self.path}/rows-{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
     def release(self) -> None:
         """Give the space back now."""
         self._system.delete(self._location, True)
@@ -53,9 +62,7 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     The planner knows a table's true size, so it broadcasts a small one without first shuffling the
     other side. A large one gets a shuffle of its own, which lets Spark split skewed partitions.
     """
-    path = f"{ScratchFolder(rows.sparkSession, 'table').path}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return ScratchFolder(rows.sparkSession, "table").table(rows)
 
 
 def output_folder(spark: SparkSession, requested: str | None, job: str) -> str:

@@ -13,6 +13,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from tillcast import schemas
 from tillcast.functions.columns import quoted
 from tillcast.functions.parsing import NULL_TEXT
+from tillcast.session import tuned
 from tillcast.sources import files
 
 # Customary names of exported CSV files, which are accepted besides the table names.
@@ -74,6 +75,9 @@ class Tables:
     paths: Mapping[str, str] = field(default_factory=dict)
     csv_by_position: bool = False
 
+    def __post_init__(self):
+        tuned(self.spark)
+
     def path(self, name: str) -> str:
         if name in self.paths:
             return self.paths[name]
