@@ -23,6 +23,8 @@ Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
 # How much a task combines before it passes its partial results on.
 COMBINE_BYTES = 64 << 20
 _ROWS_PER_BATCH = 64
+# The multipliers in the output function of the SplitMix64 generator.
+_MIXERS = np.array([0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
 
 def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -39,6 +41,13 @@ def require_complete(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def scramble(keys: np.ndarray) -> np.ndarray:
+    """A bijection of unsigned 64-bit keys in which every bit affects all others."""
+    keys = (keys ^ (keys >> 30)) * _MIXERS[0]
+    keys = (keys ^ (keys >> 27)) * _MIXERS[1]
+    return keys ^ (keys >> 31)
+
+
 def distinct_rows(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct rows of a matrix, and for each row its place among them."""
     data = pa.py_buffer(np.ascontiguousarray(values))
@@ -64,7 +73,7 @@ def runs_of(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def pack_matrices(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """A row per batch: the bytes of its `matrix`, its `n_rows` and each column's `low` and `high`.
+    """A row per batch: its `matrix` as bytes, `n_rows`, and per column `low`, `high`, `total`.
 
     Checkpointed in this form, training rows can be read many times without being converted again.
     """
@@ -72,10 +81,13 @@ def pack_matrices(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             values = require_complete(matrix(batch["vector"]))
-            extent = {"n_rows": len(values), "low": values.min(axis=0), "high": values.max(axis=0)}
-            yield pa.RecordBatch.from_pylist([{"matrix": values.tobytes(), **extent}])
+            extent = {"low": values.min(axis=0), "high": values.max(axis=0)}
+            packed = {"matrix": values.tobytes(), "n_rows": len(values), **extent}
+            yield pa.RecordBatch.from_pylist([packed | {"total": values.sum(axis=0)}])
 
-    schema = "matrix binary, n_rows long, low array<double>, high array<double>"
+    schema = (
+        "matrix binary, n_rows long, low array<double>, high array<double>, total array<double>"
+    )
     return rows.select(as_vector(columns)).mapInArrow(pack, schema)
 
 
