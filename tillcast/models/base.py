@@ -34,9 +34,6 @@ class Model(ABC):
         )
         return union_all(concurrently(rows.sparkSession, predictions))
 
-    def release(self) -> None:
-        """Free the model's scratch space. Its predictions stay valid, but it can make no more."""
-
 
 class Regressor(ABC):
     """The settings of a model, ready to be fitted. Training rows must be free of nulls."""
