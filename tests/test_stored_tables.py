@@ -1,6 +1,5 @@
 """Stored tables under reruns, partial rebuilds and stops in the middle of a merge."""
 
-import shutil
 from types import SimpleNamespace
 
 import pytest
@@ -12,7 +11,7 @@ from tests.support import assert_same_rows, file_versions, friday, run_sql, tupl
 from tillcast.plans import grouped, grouped_sql, history, history_sql
 from tillcast.sources import files
 from tillcast.sources.scratch import ScratchFolder
-from tillcast.sources.stored import PartitionedTable
+from tillcast.sources.stored import MergedTable
 from tillcast.sources.tables import Tables
 
 SCHEMA = "key int, value int, part string"
@@ -24,41 +23,50 @@ class Stopped(Exception):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    stored = PartitionedTable(spark, str(tmp_path), StructType.fromDDL(SCHEMA), "part")
+    stored = MergedTable(spark, str(tmp_path), StructType.fromDDL(SCHEMA), "part")
     stored.write(spark.createDataFrame([(1, 0, "a"), (2, 0, "a"), (3, 0, "b")], SCHEMA))
     return stored
 
 
 def test_upsert_rewrites_only_the_partitions_it_touches(spark, table, tmp_path):
-    untouched = file_versions(tmp_path / "part=b")
+    before, earlier_reader = file_versions(tmp_path), table.read()
     table.upsert(spark.createDataFrame([(1, 5, "a"), (4, 6, "c")], SCHEMA), ["key"])
     expected = [(1, 5, "a"), (2, 0, "a"), (3, 0, "b"), (4, 6, "c")]
-    assert tuples(table.read()) == tuples(spark.read.parquet(str(tmp_path))) == expected
-    assert file_versions(tmp_path / "part=b") == untouched
+    assert tuples(table.read()) == expected and earlier_reader.count() == 3
+    changed = before.items() ^ file_versions(tmp_path).items()
+    assert sorted(path.parts[-3] for path, _ in changed) == ["part=a", "part=c"]
 
 
-def test_a_merge_that_lost_a_partition_is_finished_once(spark, table, tmp_path, monkeypatch):
-    write = PartitionedTable._write
+def test_slots_are_reused_and_an_emptied_partition_shows_no_old_rows(spark, table, tmp_path):
+    for value in (1, 2, 3):
+        table.upsert(spark.createDataFrame([(3, value, "b")], SCHEMA), ["key"])
+    assert tuples(table.read())[2:] == [(3, 3, "b")] and len(file_versions(tmp_path)) == 3
+    table.merge(spark.createDataFrame([(0, 0, "b")], SCHEMA), lambda stored, _: stored.limit(0))
+    assert tuples(table.read()) == [(1, 0, "a"), (2, 0, "a")]
 
-    def stop_while_copying(self, rows, path, overwrite):
-        if overwrite == "dynamic":
-            shutil.rmtree(tmp_path / "part=a")
-            raise Stopped
-        write(self, rows, path, overwrite)
 
+def stop(*arguments, **options):
+    raise Stopped
+
+
+def test_a_stopped_merge_changes_nothing_and_then_counts_once(spark, table, tmp_path, monkeypatch):
     def append():
         new = spark.createDataFrame([(9, 9, "a")], SCHEMA)
         table.merge(new, lambda stored, changes: stored.unionByName(changes), change_id=7)
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(PartitionedTable, "_write", stop_while_copying)
+        patch.setattr(MergedTable, "_commit", stop)
         append()
+    stopped = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}
+    assert table.read().count() == 3
+    assert {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")} == stopped
+    append()
     append()
     assert tuples(table.read()) == [(1, 0, "a"), (2, 0, "a"), (3, 0, "b"), (9, 9, "a")]
 
 
 def test_a_half_written_state_file_loses_nothing(spark, table, tmp_path):
-    (tmp_path / "_merge_state.json").write_text("")
+    (tmp_path / "manifest.json").write_text("")
     table.upsert(spark.createDataFrame([(4, 6, "c")], SCHEMA), ["key"])
     assert table.read().count() == 4
 
@@ -92,12 +100,21 @@ def test_reports_without_an_amount_are_quarantined(spark, awkward_dir, tmp_path)
     assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine").select("report_id"), empty)
 
 
-def test_refreshing_in_two_runs_with_repeats_equals_one_run(spark, awkward_dir, tmp_path):
-    tables, output = awkward_tables(), str(tmp_path / "out")
-    tables["sales_reports"] = tables["sales_reports"][:99]
-    grouped.refresh_forecasts(spark, write_inputs(tmp_path / "in", **tables), output)
-    refreshed = grouped.refresh_forecasts(spark, awkward_dir, output)
-    assert_same_rows(refreshed, run_sql(awkward_dir, grouped_sql.REFRESHED_FORECASTS))
+def test_refreshes_take_new_input_survive_a_stop_and_else_write_nothing(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    tables, output = awkward_tables(), tmp_path / "out"
+    tables |= {name: tables[name][:99] for name in ("sales_reports", "forecast_requests")}
+    grouped.refresh_forecasts(spark, write_inputs(tmp_path / "in", **tables), str(output))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(grouped.StoredForecasts, "refit", stop)
+        grouped.refresh_forecasts(spark, awkward_dir, str(output))
+    expected = run_sql(awkward_dir, grouped_sql.REFRESHED_FORECASTS)
+    assert_same_rows(grouped.refresh_forecasts(spark, awkward_dir, str(output)), expected)
+
+    current = file_versions(output)
+    assert_same_rows(grouped.refresh_forecasts(spark, awkward_dir, str(output)), expected)
+    assert file_versions(output) == current
 
 
 def test_scratch_space_lies_in_the_configured_folder(spark):

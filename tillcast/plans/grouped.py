@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import isqrt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,41 +13,44 @@ from tillcast.models.base import PREDICTION
 from tillcast.models.linear import Ridge, linear_prediction
 from tillcast.operators.folds import SERIES_FOLDS, split_by_date
 from tillcast.plans import series, suite
-from tillcast.plans.history import StoredHistory, usable_reports
+from tillcast.plans.history import StoredHistory
 from tillcast.plans.preparation import (
     SERIES_MARKDOWNS,
     SERIES_PREDICTORS,
     SeriesPreparation,
     complete_rows,
 )
-from tillcast.schemas import LABEL, SALES_HISTORY, SERIES, SERIES_WEEK
+from tillcast.schemas import FORECAST_REQUESTS, LABEL, SALES_HISTORY, SERIES, SERIES_WEEK
 from tillcast.session import concurrently
+from tillcast.sources import files
 from tillcast.sources.scratch import checkpoint, output_folder, scratch_table
-from tillcast.sources.stored import PartitionedTable
+from tillcast.sources.stored import MergedTable
 from tillcast.sources.tables import Tables
 
 # The series predictors that can vary within one series.
 WITHIN_SERIES_PREDICTORS = ("is_holiday", "temperature", *SERIES_MARKDOWNS, "month")
-# Stored forecasts are spread over this many folders by series. A refresh rewrites those it touches.
-FORECAST_BUCKETS = 16
 
+# `reports` is a hash of the reports behind a forecast, and null if there are none.
 _STORED_FORECASTS = (
-    "store long, dept long, week_date date, previous_sales double, weekly_sales double, "
-    "refreshed boolean, bucket int"
+    "store long, dept long, week_date date, is_holiday boolean, previous_sales double, "
+    "weekly_sales double, reports long, bucket int"
 )
+_REQUEST = FORECAST_REQUESTS.names
+# A bucket has this many times as many rows as there are buckets.
+_BUCKET_SHAPE = 500
 
 
 def forecast_per_series(tables: Tables, history: DataFrame, requests: DataFrame) -> DataFrame:
-    """Forecast each request from its own series' history; null if that series is short."""
+    """Add to each request its series' `train_rows` and a forecast from them; null if too few."""
     preparation = SeriesPreparation(tables)
     rows = complete_rows(preparation.history(history))
     models = Ridge(alpha=0.05).fit_per_group(rows, SERIES, WITHIN_SERIES_PREDICTORS, LABEL)
     forecast = linear_prediction("terms", WITHIN_SERIES_PREDICTORS)
     return (
-        preparation.requests(requests)
+        preparation.requests(requests.withColumn("request", F.struct("*")))
         .join(models, list(SERIES), "left")
         .select(
-            *SERIES_WEEK,
+            "request.*",
             F.coalesce("train_rows", F.lit(0)).alias("train_rows"),
             F.when(F.col("train_rows") > SERIES_FOLDS, forecast).alias(LABEL),
         )
@@ -55,56 +60,77 @@ def forecast_per_series(tables: Tables, history: DataFrame, requests: DataFrame)
 def per_series_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a ridge model for every store and department, and forecast its requested weeks."""
     tables = Tables(spark, data_dir)
-    return forecast_per_series(tables, tables.history, tables.requests)
+    return forecast_per_series(tables, tables.history, tables.requests).drop("is_holiday")
 
 
-def _bucketed(forecast: DataFrame) -> DataFrame:
-    bucket = F.pmod(F.xxhash64(*SERIES), F.lit(FORECAST_BUCKETS)).cast("int")
-    return forecast.select(*SERIES_WEEK, LABEL, bucket.alias("bucket"))
+class StoredForecasts:
+    """Per-series forecasts, spread over buckets by series, of which a change rewrites only some.
 
+    What is out of date follows from the stored rows alone, so any step can stop and be repeated.
+    """
 
-def _apply_refits(stored: DataFrame, refits: DataFrame) -> DataFrame:
-    """Take over the refitted forecasts; `previous_sales` keeps the figure that was first stored."""
-    refits = refits.withColumnRenamed(LABEL, "refit").withColumn("is_refit", F.lit(True))
-    return stored.join(refits, [*SERIES_WEEK, "bucket"], "full").withColumns(
-        {
-            LABEL: F.when(F.col("is_refit"), F.col("refit")).otherwise(F.col(LABEL)),
-            "refreshed": F.coalesce("is_refit", "refreshed"),
-        }
-    )
+    def __init__(self, tables: Tables, path: str):
+        spark, layout_path = tables.spark, f"{path}/layout.json"
+        if (layout := files.find_json(spark, layout_path)) is None:
+            layout = {"buckets": isqrt(tables.requests.count() // _BUCKET_SHAPE) + 1}
+            files.save_json(spark, layout_path, layout)
+        self._tables, self._n_buckets = tables, layout["buckets"]
+        self.table = MergedTable(spark, path, StructType.fromDDL(_STORED_FORECASTS), "bucket")
+
+    def add_requests(self) -> None:
+        """Forecast the requests that are not stored yet, from the original history."""
+        tables = self._tables
+        new = scratch_table(tables.requests.join(self.table.read(), _REQUEST, "left_anti"))
+        if not new.isEmpty():
+            unrefreshed = {
+                "previous_sales": F.col(LABEL),
+                "reports": F.lit(None).cast("long"),
+                "bucket": F.pmod(F.xxhash64(*SERIES), F.lit(self._n_buckets)).cast("int"),
+            }
+            forecasts = self._forecast(new, tables.history).withColumns(unrefreshed)
+            self.table.upsert(forecasts, SERIES_WEEK)
+
+    def refit(self, merged_history: DataFrame) -> None:
+        """Forecast those series anew whose winning reports are not the ones last forecast from."""
+        winners = merged_history.where(F.isnotnull("report_id")).groupBy(*SERIES)
+        current = scratch_table(winners.agg(F.bit_xor(F.xxhash64("report_id")).alias("current")))
+        stale = self.table.read().join(current, list(SERIES)).where("NOT reports <=> current")
+        stale = scratch_table(stale.drop(LABEL, "reports").withColumnRenamed("current", "reports"))
+        if not stale.isEmpty():
+            history = merged_history.select(*SALES_HISTORY.names)
+            self.table.upsert(self._forecast(stale, history), SERIES_WEEK)
+
+    def read(self) -> DataFrame:
+        """The forecasts of the requests as they are now."""
+        requested = self.table.read().join(self._tables.requests, _REQUEST, "left_semi")
+        refreshed = F.isnotnull("reports").alias("refreshed")
+        return requested.select(*SERIES_WEEK, "previous_sales", LABEL, refreshed)
+
+    def _forecast(self, requests: DataFrame, history: DataFrame) -> DataFrame:
+        """Add a forecast to requests, fitting no other series than theirs."""
+        asked = history.join(requests.select(*SERIES).distinct(), list(SERIES), "left_semi")
+        return forecast_per_series(self._tables, asked, requests).drop("train_rows")
 
 
 def refresh_forecasts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the sales reports, refit only the series that they touch and upsert their forecasts.
+    """Merge the sales reports, refit only the series that they change and upsert their forecasts.
 
-    The first run stores `history` and `forecasts` under `output_dir`. Every step can be repeated,
-    so a run that stopped is simply started again.
+    The first run stores `history` and `forecasts` under `output_dir`. Later runs add new requests
+    and new reports, and rewrite nothing if there are none. A run that stopped is simply repeated.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "refresh")
     history = StoredHistory(spark, f"{folder}/history")
-    schema = StructType.fromDDL(_STORED_FORECASTS)
-    forecasts = PartitionedTable(spark, f"{folder}/forecasts", schema, "bucket")
-
-    def store_first_forecasts() -> None:
-        if not forecasts.exists():
-            first = _bucketed(forecast_per_series(tables, tables.history, tables.requests))
-            unrefreshed = {"previous_sales": F.col(LABEL), "refreshed": F.lit(False)}
-            forecasts.write(first.withColumns(unrefreshed))
+    forecasts = StoredForecasts(tables, f"{folder}/forecasts")
 
     def merge_reports() -> None:
         history.create_if_absent(tables.history)
         history.merge(tables.reports)
 
-    concurrently(spark, [store_first_forecasts, merge_reports])
-    reported = scratch_table(usable_reports(tables.reports).select(*SERIES).distinct())
-    affected = (
-        rows.join(reported, list(SERIES), "left_semi")
-        for rows in (history.read().select(*SALES_HISTORY.names), tables.requests)
-    )
-    forecasts.merge(_bucketed(forecast_per_series(tables, *affected)), _apply_refits)
-    return forecasts.read().drop("bucket")
+    concurrently(spark, [forecasts.add_requests, merge_reports])
+    forecasts.refit(history.read())
+    return forecasts.read()
 
 
 def per_store_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from tillcast.operators.joins import distinct_conditions, enrich
 from tillcast.schemas import LABEL, SALES_HISTORY, SALES_REPORTS, SERIES_WEEK
 from tillcast.session import concurrently
 from tillcast.sources.scratch import output_folder
-from tillcast.sources.stored import PartitionedTable, write_table
+from tillcast.sources.stored import MergedTable, PartitionedTable, write_table
 from tillcast.sources.tables import Tables
 
 MONTH = "sales_month"
@@ -65,10 +65,7 @@ def _latest_per_key(rows: DataFrame) -> DataFrame:
 
 
 def _latest_wins(stored: DataFrame, reported: DataFrame) -> DataFrame:
-    """Let each reported key's figure compete with what is stored, which may be a later report.
-
-    The outcome is thus the same for any order, batching or repetition of the reports.
-    """
+    """Reduce each reported key and all its stored rows to one row."""
     contested = stored.join(reported, list(SERIES_WEEK), "left_semi").unionByName(reported)
     others = stored.join(reported, list(SERIES_WEEK), "left_anti")
     return others.unionByName(_latest_per_key(contested))
@@ -78,7 +75,7 @@ class StoredHistory:
     """A copy of the sales history, stored by month, into which reports are merged."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = PartitionedTable(spark, path, _MERGED_HISTORY, MONTH)
+        self.table = MergedTable(spark, path, _MERGED_HISTORY, MONTH)
 
     def create_if_absent(self, history: DataFrame) -> None:
         if not self.table.exists():
@@ -87,9 +84,19 @@ class StoredHistory:
             self.table.write(history.withColumns(original))
 
     def merge(self, reports: DataFrame) -> None:
-        """Upsert the reports that have an amount, rewriting only the months that they touch."""
-        changes = usable_reports(reports).withColumns({"is_new": F.lit(True), MONTH: month_label()})
-        self.table.merge(_latest_per_key(changes), _latest_wins)
+        """Upsert the reports that have an amount, rewriting only the months where one wins.
+
+        A report must be later than the one that is stored for its key, so the outcome is the same
+        for any order, batching or repetition of the reports.
+        """
+        dated = usable_reports(reports).withColumns({"is_new": F.lit(True), MONTH: month_label()})
+        order, merged = F.struct(*REPORT_ORDER), self.table.read().where(F.isnotnull("report_id"))
+        winners = (
+            _latest_per_key(dated)
+            .join(merged.select(*SERIES_WEEK, order.alias("stored")), list(SERIES_WEEK), "left")
+            .where(F.isnull("stored") | (order > F.col("stored")))
+        )
+        self.table.merge(winners.drop("stored"), _latest_wins)
 
     def read(self) -> DataFrame:
         return self.table.read().select(*SALES_HISTORY.names, "report_id", "is_new")

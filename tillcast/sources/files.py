@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from contextlib import closing, suppress
 
 from pyspark.sql import SparkSession
@@ -21,6 +22,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> set[str]:
+    """The paths below `folder` that match a glob pattern."""
+    system, location = file_system(
+        spark, re.sub(r"[\\*?[\]{}]", r"\\\g<0>", folder) + f"/{pattern}"
+    )
+    return {status.getPath().toString() for status in system.globStatus(location) or ()}
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to `folder` ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")

@@ -1,4 +1,4 @@
-"""Parquet outputs: whole tables, and partitioned tables that take merges."""
+"""Parquet outputs: whole tables, partitioned tables, and tables that take merges."""
 
 from __future__ import annotations
 
@@ -15,6 +15,8 @@ from tillcast.session import concurrently, small_table
 from tillcast.sources import files
 from tillcast.sources.scratch import ScratchFolder
 
+_SLOT = "slot"
+
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at `path` with `rows` and return it as stored."""
@@ -31,53 +33,77 @@ def write_tables(
 
 
 @contextmanager
-def scratch_copy(rows: DataFrame) -> Iterator[DataFrame]:
-    """`rows`, computed exactly once and kept in shared storage until the block ends."""
-    folder = ScratchFolder(rows.sparkSession, "copy")
+def scratch_copy(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """`rows`, computed exactly once and kept in shared storage until the block ends.
+
+    The copy belongs to `spark`, and so escapes the settings of a stream that `rows` came from.
+    """
+    folder = ScratchFolder(spark, "copy")
     try:
-        yield write_table(rows, f"{folder.path}/rows")
+        rows.write.parquet(f"{folder.path}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
     finally:
         folder.release()
 
 
+def _write_partitions(rows: DataFrame, path: str, columns: Sequence[str], overwrite: str) -> None:
+    """Write few files for a small partition, and use many tasks for a large one."""
+    writer = rows.hint("rebalance", *columns).write.option("partitionOverwriteMode", overwrite)
+    writer.mode("overwrite").partitionBy(*columns).parquet(path)
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A plain Parquet table, stored by the values of one column, for one writer at a time.
-
-    A merge rewrites only the partitions that it touches. Their new content is first staged in full
-    beside the table and then copied in. A merge that stops while staging has changed nothing, and
-    one that stops while copying is finished by the next read or merge. The staged copy stays until
-    the next merge replaces it; Spark's readers ignore it.
-    """
+    """A plain Parquet table, stored by the values of one column, for one writer at a time."""
 
     spark: SparkSession
     path: str
     schema: StructType
     partition: str
 
-    def exists(self) -> bool:
-        return files.find_json(self.spark, self._state_path) is not None
-
     def read(self) -> DataFrame:
-        if not self.exists():
+        if not files.exists(self.spark, self.path):
             return small_table(self.spark, [], self.schema.toDDL())
-        self._finish_merge()
-        return self._read(self.path)
+        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
-    def write(self, rows: DataFrame, change_id: int | None = None) -> None:
+    def write(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._write(self._balanced(rows), self.path, "static")
-        self._record(copying=False, change_id=change_id)
+        _write_partitions(rows.select(*self.schema.names), self.path, [self.partition], "static")
 
     def replace_partition(self, value: str, rows: DataFrame) -> None:
         """Replace one partition with `rows`, which may be empty."""
         write_table(rows.drop(self.partition), f"{self.path}/{self.partition}={value}")
-        self._record(copying=False, change_id=None)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows`, which must not be read from this table."""
-        self._write(self._balanced(rows), self.path, "dynamic")
-        self._record(copying=False, change_id=None)
+        _write_partitions(rows.select(*self.schema.names), self.path, [self.partition], "dynamic")
+
+
+@dataclass(frozen=True)
+class MergedTable:
+    """A partitioned Parquet table that takes merges from one writer, while any number read it.
+
+    Every partition has two slots, and a manifest says which one is current. A merge writes the
+    partitions that it touches into their spare slots, and then saves the manifest. It thus writes
+    each row once, changes nothing if it stops early, and leaves alone what readers are reading.
+    Partition values must be fit for folder names as they are, like months or numbers.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    partition: str
+
+    def exists(self) -> bool:
+        return files.find_json(self.spark, self._manifest_path) is not None
+
+    def read(self) -> DataFrame:
+        """The rows as of now. They stay readable until the second merge from now."""
+        return self._read(self._manifest()["slots"])
+
+    def write(self, rows: DataFrame) -> None:
+        """Replace the whole table."""
+        self._commit(self._write_spares(rows, self._manifest()["slots"]), change_id=None)
 
     def merge(
         self,
@@ -90,15 +116,14 @@ class PartitionedTable:
         If applying the same changes twice would count them twice, pass a `change_id`: a merge that
         repeats the id of the last one is skipped.
         """
-        with scratch_copy(changes) as changes:
+        manifest = self._manifest()
+        with scratch_copy(changes, self.spark) as changes:
             touched = [row[0] for row in changes.select(self.partition).distinct().collect()]
-            merged = combine(self.read().where(F.col(self.partition).isin(touched)), changes)
-            if not self.exists():
-                self.write(merged, change_id)
-            elif touched and (change_id is None or change_id != self._state()["change_id"]):
-                self._write(self._balanced(merged), self._staged_path, "static")
-                self._record(copying=True, change_id=change_id)
-                self._finish_merge()
+            if touched and (change_id is None or change_id != manifest["change_id"]):
+                kept = dict(manifest["slots"])
+                replaced = {name: kept.pop(name) for name in map(str, touched) if name in kept}
+                merged = combine(self._read(replaced), changes)
+                self._commit(kept | self._write_spares(merged, manifest["slots"]), change_id)
         return touched
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> list:
@@ -110,32 +135,32 @@ class PartitionedTable:
         return self.merge(changes, replace)
 
     @property
-    def _staged_path(self) -> str:
-        return f"{self.path}/_staged/rows"
-
-    @property
-    def _state_path(self) -> str:
-        return f"{self.path}/_merge_state.json"
-
-    def _state(self) -> dict:
-        return files.load_json(self.spark, self._state_path)
+    def _manifest_path(self) -> str:
+        return f"{self.path}/manifest.json"
 
-    def _record(self, copying: bool, change_id: int | None) -> None:
-        files.save_json(self.spark, self._state_path, {"copying": copying, "change_id": change_id})
+    def _manifest(self) -> dict:
+        return files.find_json(self.spark, self._manifest_path) or {"slots": {}, "change_id": None}
 
-    def _finish_merge(self) -> None:
-        state = self._state()
-        if state["copying"]:
-            self._write(self._read(self._staged_path), self.path, "dynamic")
-            self._record(copying=False, change_id=state["change_id"])
+    def _commit(self, slots: Mapping[str, int], change_id: int | None) -> None:
+        files.save_json(self.spark, self._manifest_path, {"slots": slots, "change_id": change_id})
 
-    def _balanced(self, rows: DataFrame) -> DataFrame:
-        """Few files for a small partition, many tasks for a large one."""
-        return rows.select(*self.schema.names).hint("rebalance", self.partition)
-
-    def _read(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.names)
-
-    def _write(self, rows: DataFrame, path: str, overwrite: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
-        writer.partitionBy(self.partition).parquet(path)
+    def _read(self, slots: Mapping[str, int]) -> DataFrame:
+        if not slots:
+            return small_table(self.spark, [], self.schema.toDDL())
+        base = f"{self.path}/slots"
+        folders = (f"{base}/{self.partition}={name}/{_SLOT}={slot}" for name, slot in slots.items())
+        reader = self.spark.read.schema(self.schema).option("basePath", base)
+        return reader.parquet(*folders).select(*self.schema.names)
+
+    def _write_spares(self, rows: DataFrame, slots: Mapping[str, int]) -> dict[str, int]:
+        """Write to the slots that are not current; return the slot of each partition with rows."""
+        in_first = [name for name, slot in slots.items() if slot == 0]
+        spare = F.col(self.partition).cast("string").isin(in_first).cast("int").alias(_SLOT)
+        base, rows = f"{self.path}/slots", rows.select(*self.schema.names, spare)
+        before = files.matching(self.spark, base, "*=*/*/part-*")
+        _write_partitions(rows, base, [self.partition, _SLOT], "dynamic")
+        written = files.matching(self.spark, base, "*=*/*/part-*") - before
+        places = (
+            [folder.partition("=")[2] for folder in file.split("/")[-3:-1]] for file in written
+        )
+        return {name: int(slot) for name, slot in places}
