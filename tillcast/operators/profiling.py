@@ -58,6 +58,14 @@ def describe_columns(rows: DataFrame) -> DataFrame:
     return rows.agg(per_column(rows.columns, "column_name", describe))
 
 
+def fingerprint(rows: DataFrame) -> str:
+    """A text that is equal for tables with the same rows in any order, and else almost never."""
+    # A hash skips nulls, so it also needs to know where they are.
+    values = [part for name in map(quoted, rows.columns) for part in (name, f"isnull({name})")]
+    total = F.expr(f"sum(CAST(xxhash64({', '.join(values)}) AS DECIMAL(28, 0)))")
+    return "{}:{}".format(*rows.agg(F.count("*"), total).first())
+
+
 def preview(rows: DataFrame, order: Sequence[str], size: int = 5) -> DataFrame:
     """The first rows in `order`, found without sorting the table."""
     return rows.orderBy(*order).limit(size)
