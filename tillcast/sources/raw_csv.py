@@ -20,14 +20,14 @@ from pyspark.sql.types import StructType
 
 from tillcast import schemas
 from tillcast.functions.parsing import as_type, is_missing, split_fields
-from tillcast.session import work_partitions
-from tillcast.sources.scratch import checkpoint
+from tillcast.session import small_table, work_partitions
+from tillcast.sources import file_ids
+from tillcast.sources.scratch import checkpoint, scratch_table
 
 HeaderReader = Callable[[Column], Column]
 
 LINES_PER_CHUNK = 2_000
 
-_NUMBER_IN_PATH = r"(?:file_id=(-?[0-9]+)/[^/]*|([0-9]+)(?:\.[A-Za-z][^/]*)?)\z"
 _REASON_NAMES = {"week_date": "date", "weekly_sales": "sales", "is_holiday": "holiday"}
 
 
@@ -51,18 +51,10 @@ def archive_lines(archive: DataFrame, read_header: HeaderReader) -> DataFrame:
     )
 
 
-def _file_id(path: Column, modified: Column) -> Column:
-    """The number in `file_id=42/...` or `history_42.csv`; else one that grows with file time."""
-    unescaped = F.regexp_replace(path, "%[0-9A-F]{2}", "_")
-    number = F.concat(*(F.regexp_extract(unescaped, _NUMBER_IN_PATH, group) for group in (1, 2)))
-    by_time = F.unix_millis(modified) * 1_000_000 + F.pmod(F.xxhash64(path), F.lit(1_000_000))
-    return F.coalesce(number.try_cast("long"), by_time)
-
-
 def locate_lines(text: DataFrame) -> DataFrame:
     """The non-empty lines of a batch or streaming text source, with their file and split."""
     return text.where(F.col("value") != "").select(
-        F.col("_metadata.file_path").alias("path"),
+        file_ids.plain_path(F.col("_metadata.file_path")),
         F.col("_metadata.file_modification_time").alias("modified"),
         F.col("_metadata.file_block_start").alias("split"),
         F.col("value").alias("raw_line"),
@@ -74,8 +66,8 @@ def in_reading_order(located: DataFrame) -> DataFrame:
     return located.withColumn("serial", F.monotonically_increasing_id())
 
 
-def number_lines(ordered: DataFrame, read_header: HeaderReader) -> DataFrame:
-    """The line table of lines in reading order.
+def number_lines(ordered: DataFrame, ids: DataFrame, read_header: HeaderReader) -> DataFrame:
+    """The line table of lines in reading order, whose files' `path` and `file_id` are in `ids`.
 
     Only a one-row summary of each split meets the other splits of its file, so a file of any size
     stays spread over tasks.
@@ -83,7 +75,7 @@ def number_lines(ordered: DataFrame, read_header: HeaderReader) -> DataFrame:
     earlier_splits = Window.partitionBy("path").orderBy("split")
     lines_before = F.sum("n_lines").over(earlier_splits) - F.col("n_lines")
     splits = (
-        ordered.groupBy("path", "modified", "split")
+        ordered.groupBy("path", "split")
         .agg(
             F.count("*").alias("n_lines"),
             F.min("serial").alias("first_serial"),
@@ -95,11 +87,12 @@ def number_lines(ordered: DataFrame, read_header: HeaderReader) -> DataFrame:
                 "header_line": F.first("first_line").over(earlier_splits),
             }
         )
+        .join(ids, "path")
         .select(
             "path",
             "split",
             "shift",
-            _file_id(F.col("path"), F.col("modified")).alias("file_id"),
+            "file_id",
             read_header(split_fields(F.col("header_line"))).alias("header"),
         )
     )
@@ -110,9 +103,17 @@ def number_lines(ordered: DataFrame, read_header: HeaderReader) -> DataFrame:
 
 
 def folder_lines(spark: SparkSession, folder: str, read_header: HeaderReader) -> DataFrame:
-    """The line table of all files under `folder`."""
-    located = locate_lines(spark.read.text(folder, recursiveFileLookup=True))
-    return number_lines(checkpoint(in_reading_order(located)), read_header)
+    """The line table of all files under `folder`. An empty file gives one row without a line."""
+    text = spark.read.text(folder, recursiveFileLookup=True)
+    ordered = checkpoint(in_reading_order(locate_lines(text)))
+    listed = small_table(spark, zip(text.inputFiles()), "path string")
+    found = listed.select(file_ids.plain_path(F.col("path"))).join(
+        ordered.select("path", "modified").distinct(), "path", "left"
+    )
+    ids = scratch_table(file_ids.identify(found))
+    no_header = read_header(F.lit(None).cast("array<string>")).alias("header")
+    empty = ids.where(F.isnull("modified")).select("file_id", no_header)
+    return number_lines(ordered, ids, read_header).unionByName(empty, allowMissingColumns=True)
 
 
 @dataclass(frozen=True)
