@@ -7,9 +7,18 @@ from pyspark.sql import functions as F
 
 from tillcast.operators.joins import distinct_conditions, enrich
 from tillcast.plans import features, planners, preparation, quality, splits, suite
+from tillcast.session import RUNTIME_SETTINGS
 from tillcast.sources.tables import Tables
+from tillcast.streaming import reports
+from tillcast.streaming.runner import replay, wait_for
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
+SMALL_SKEW_COUNTS = {
+    **NO_BROADCASTS,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "40k",
+}
 
 
 def executed_plan(rows) -> str:
@@ -42,14 +51,7 @@ def test_row_level_jobs_stay_in_the_jvm_and_need_no_single_task_or_table_broadca
 
 
 def test_both_joins_split_a_dominant_store_week(spark, configure, medium_dir):
-    configure(
-        {
-            **NO_BROADCASTS,
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "40k",
-        }
-    )
+    configure(SMALL_SKEW_COUNTS)
     tables = Tables(spark, medium_dir)
     one_key = {"store": F.lit(1).cast("long"), "week_date": F.lit("2012-09-21").cast("date")}
     sales = tables.history.union(tables.history.withColumns(one_key)).repartition(8)
@@ -57,6 +59,27 @@ def test_both_joins_split_a_dominant_store_week(spark, configure, medium_dir):
     assert plan.count("skew=true") == 2
 
 
+def test_the_report_stream_splits_a_dominant_store_in_a_callers_own_session(
+    spark, medium_dir, tmp_path, monkeypatch
+):
+    own, plans = spark.newSession(), []
+    for name in RUNTIME_SETTINGS:
+        own.conf.unset(name)
+    for name, value in (SMALL_SKEW_COUNTS | {"spark.sql.maxMetadataStringLength": 1_000}).items():
+        own.conf.set(name, value)
+    monkeypatch.setattr(reports, "write_table", lambda rows, _: plans.append(executed_plan(rows)))
+
+    tables = Tables(own, medium_dir)
+    of_one_store = own.range(-30_000, 0).selectExpr(
+        "id", "timestamp(id)", "1L", "id", "date('2012-09-21')", "double(id)", "false"
+    )
+    feed = replay(tables.reports.union(of_one_store), str(tmp_path / "landing"), batches=1)
+    wait_for([reports.start_prepare_reports(tables, feed, str(tmp_path))])
+    assert [plan.count("skew=true") for plan in plans] == [2]
+    assert re.search(r"store_weeks.*PushedFilters: \[[^]]*In\(week_date", plans[0])
+    assert all(own.conf.get(name) == value for name, value in RUNTIME_SETTINGS.items())
+
+
 def test_scans_get_date_filters_and_read_only_the_columns_used(spark, configure, small_dir):
     configure({"spark.sql.maxMetadataStringLength": 1_000})
     rows = preparation.series_prepared_rows(spark, small_dir).where("week_date > '2012-09-25'")

@@ -10,3 +10,7 @@ class NoTrainingRows(ValueError):
 
     def __init__(self, message: str = "There are no rows to fit on"):
         super().__init__(message)
+
+
+class ConsumedInputChanged(ValueError):
+    """Rows that a stream has already processed are no longer in its input."""

@@ -1,7 +1,7 @@
 """Jobs on the feed of sales reports.
 
 No report is ever too late to count, so there is no watermark and the state grows with the feed.
-That is why `build_session` selects Spark's RocksDB state store.
+That is why jobs select Spark's RocksDB state store, unless the session names another.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from tillcast.plans.planners import pair_scores, usable_plans
 from tillcast.plans.preparation import SERIES_COLUMNS, SeriesPreparation
 from tillcast.schemas import LABEL, SERIES_WEEK
 from tillcast.sources.scratch import output_folder, scratch_table
-from tillcast.sources.stored import PartitionedTable
+from tillcast.sources.stored import MergedTable, PartitionedTable, scratch_copy, write_table
 from tillcast.sources.tables import Tables
 from tillcast.streaming.runner import replay, start, wait_for
 
@@ -30,8 +30,8 @@ _PLAN_SCORES = (
 )
 
 
-def _monthly_table(spark: SparkSession, path: str, columns: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, StructType.fromDDL(f"{columns}, {MONTH} string"), MONTH)
+def _monthly_table(spark: SparkSession, path: str, columns: str) -> MergedTable:
+    return MergedTable(spark, path, StructType.fromDDL(f"{columns}, {MONTH} string"), MONTH)
 
 
 def _current_figures(reports: DataFrame, *more_aggregates) -> DataFrame:
@@ -42,7 +42,7 @@ def _current_figures(reports: DataFrame, *more_aggregates) -> DataFrame:
     return figures.withColumn(MONTH, month_label())
 
 
-def latest_sales_table(spark: SparkSession, folder: str) -> PartitionedTable:
+def latest_sales_table(spark: SparkSession, folder: str) -> MergedTable:
     columns = f"{_FIGURES}, n_reports long, first_sales double"
     return _monthly_table(spark, f"{folder}/latest_sales", columns)
 
@@ -80,17 +80,28 @@ def stream_latest_sales(
 
 
 def prepared_reports(tables: Tables, reports: DataFrame) -> DataFrame:
-    """Each distinct report as a model row of the series recipe."""
-    prepared = SeriesPreparation(tables).history(reports.dropDuplicates(["report_id"]))
+    """A batch of reports as model rows of the series recipe, from just their weeks' conditions."""
+    weeks = [row.week_date for row in reports.select("week_date").distinct().collect()]
+    prepared = SeriesPreparation(tables).history(reports.where(F.col("week_date").isin(weeks)))
     return prepared.select("report_id", *SERIES_COLUMNS)
 
 
 def start_prepare_reports(
     tables: Tables, reports: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append each report to `prepared_reports` exactly once."""
-    writer = prepared_reports(tables, reports).writeStream.format("parquet")
-    writer = writer.option("path", f"{folder}/prepared_reports")
+    """Append each report exactly once to `prepared_reports`, which is stored by `batch`.
+
+    The stream only drops redeliveries. Its state rules out adaptive execution, so the joins run as
+    a job of their own for each batch, where a dominant store can be split over tasks.
+    """
+
+    def append(new_reports: DataFrame, batch_id: int) -> None:
+        with scratch_copy(new_reports, tables.spark) as batch:
+            write_table(
+                prepared_reports(tables, batch), f"{folder}/prepared_reports/batch={batch_id}"
+            )
+
+    writer = reports.dropDuplicates(["report_id"]).writeStream.foreachBatch(append)
     return start(writer, f"{folder}/checkpoints/prepared_reports", every)
 
 
@@ -100,11 +111,12 @@ def stream_prepare_reports(
     """Turn arriving sales reports into model-ready rows, however late or often they arrive."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "prepare-reports")
     wait_for([start_prepare_reports(tables, replay(tables.reports, f"{folder}/landing"), folder)])
-    return spark.read.parquet(f"{folder}/prepared_reports")
+    return spark.read.parquet(f"{folder}/prepared_reports").drop("batch")
 
 
 def plan_error_table(spark: SparkSession, folder: str) -> PartitionedTable:
-    return _monthly_table(spark, f"{folder}/plan_error", _PLAN_SCORES)
+    schema = StructType.fromDDL(f"{_PLAN_SCORES}, {MONTH} string")
+    return PartitionedTable(spark, f"{folder}/plan_error", schema, MONTH)
 
 
 def start_plan_error(

@@ -16,21 +16,22 @@ from tillcast.plans.preparation import SERIES_PREDICTORS, SeriesPreparation
 from tillcast.plans.series import training_rows
 from tillcast.schemas import LABEL, SERIES_WEEK
 from tillcast.session import concurrently, work_partitions
-from tillcast.sources import files, raw_csv
+from tillcast.sources import file_ids, files, raw_csv
 from tillcast.sources.forecast_files import SERIES_LAYOUT, headed, read_forecast
-from tillcast.sources.scratch import output_folder
-from tillcast.sources.stored import PartitionedTable, write_table
+from tillcast.sources.scratch import output_folder, scratch_table
+from tillcast.sources.stored import MergedTable, PartitionedTable, write_table
 from tillcast.sources.tables import Tables
-from tillcast.streaming.runner import REPLAY_BATCHES, replay, start, wait_for
+from tillcast.streaming.runner import REPLAY_BATCHES, not_landed, replay, start, wait_for
 
 _REQUESTS = (
     "id string, store long, dept long, week_date date, is_holiday boolean, n_lines long, "
     "first_file_id long, month string"
 )
+_KNOWN_FILES = "path string, file_id long, batch long"
 
 
-def request_table(spark: SparkSession, folder: str) -> PartitionedTable:
-    return PartitionedTable(spark, f"{folder}/requests", StructType.fromDDL(_REQUESTS), "month")
+def request_table(spark: SparkSession, folder: str) -> MergedTable:
+    return MergedTable(spark, f"{folder}/requests", StructType.fromDDL(_REQUESTS), "month")
 
 
 def _add_lines(stored: DataFrame, lines: DataFrame) -> DataFrame:
@@ -55,12 +56,19 @@ def start_request_files(
     files_per_batch: int = 1_000,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Merge the files that land under `landing` into `requests`; bad lines go to `quarantine`."""
+    """Merge the files that land under `landing` into `requests`.
+
+    Bad lines go to `quarantine`, and `files` records the id that each file was given.
+    """
     table, layout = request_table(spark, folder), raw_csv.REQUEST_FILES
+    known = PartitionedTable(spark, f"{folder}/files", StructType.fromDDL(_KNOWN_FILES), "batch")
 
     def merge(located: DataFrame, batch_id: int) -> None:
         ordered = raw_csv.in_reading_order(located).persist()
-        parsed = layout.parse(raw_csv.number_lines(ordered, layout.read_header)).persist()
+        arrived = ordered.select("path", "modified").distinct()
+        ids = file_ids.identify(arrived, known.read().where(F.col("batch") < batch_id))
+        known.replace_partition(str(batch_id), ids := scratch_table(ids))
+        parsed = layout.parse(raw_csv.number_lines(ordered, ids, layout.read_header)).persist()
         lines = raw_csv.valid_lines(parsed).withColumn("month", month_label())
         rejects = raw_csv.rejected_lines(parsed)
         try:
@@ -80,16 +88,24 @@ def start_request_files(
     return start(located.writeStream.foreachBatch(merge), f"{folder}/checkpoints/requests", every)
 
 
+def _land_files(archived: DataFrame, landing: str) -> None:
+    """Write those archived texts as files that an earlier run has not."""
+    spark, new = archived.sparkSession, archived.select("file_id", "csv_text")
+    if files.exists(spark, landing) and (texts := spark.read.text(landing, True)).inputFiles():
+        # Writing a text has added a line feed to it.
+        new = not_landed(new, texts.selectExpr("bigint(file_id)", "left(value, length(value) - 1)"))
+    if new is not None:
+        writer = new.repartition(work_partitions(spark)).write.partitionBy("file_id")
+        writer.mode("append").text(landing)
+
+
 def stream_request_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Pick up request files as they land, and keep a table of the distinct requests."""
     folder = output_folder(spark, output_dir, "request-files")
     archived = archived_files(Tables(spark, data_dir), raw_csv.REQUEST_FILES.kind)
-    if not files.is_complete(spark, landing := f"{folder}/landing"):
-        texts = archived.select("file_id", "csv_text").repartition(work_partitions(spark))
-        writer = texts.write.partitionBy("file_id").option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").text(landing)
+    _land_files(archived, landing := f"{folder}/landing")
     files_per_batch = max(1, ceil(archived.count() / REPLAY_BATCHES))
     wait_for([start_request_files(spark, landing, folder, files_per_batch)])
     return request_table(spark, folder).read().drop("month")

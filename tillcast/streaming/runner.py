@@ -8,7 +8,10 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillcast.errors import ConsumedInputChanged
+from tillcast.operators.profiling import fingerprint
 from tillcast.sources import files
+from tillcast.sources.scratch import scratch_table
 
 REPLAY_BATCHES = 3
 
@@ -30,15 +33,32 @@ def wait_for(queries: Iterable[StreamingQuery]) -> None:
             query.stop()
 
 
+def not_landed(rows: DataFrame, landed: DataFrame) -> DataFrame | None:
+    """Those of `rows`, repeats included, that an earlier run has not `landed`; None if all have.
+
+    A stream cannot take back what it has processed, so landed rows must all still be there.
+    """
+    whole = fingerprint(rows)
+    if fingerprint(landed) == whole:
+        return None
+    new = scratch_table(rows.exceptAll(landed))
+    if fingerprint(landed.union(new)) != whole:
+        raise ConsumedInputChanged("Streamed rows were changed or removed; use a new output folder")
+    return new
+
+
 def replay(rows: DataFrame, landing: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stream that delivers `rows`, unchanged, in about `batches` micro-batches.
 
-    The rows are copied to `landing` once, so that a resumed query sees the same files.
+    Rows are copied to `landing` once, so a resumed query sees the same files. If `rows` has grown
+    since an earlier run, just the new ones are added.
     """
-    spark = rows.sparkSession
-    if not files.is_complete(spark, landing):
-        writer = rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches))
-        writer.mode("overwrite").parquet(landing)
+    spark, new = rows.sparkSession, rows
+    if files.exists(spark, landing):
+        new = not_landed(rows, spark.read.schema(rows.schema).parquet(landing))
+    if new is not None:
+        writer = new.write.option("maxRecordsPerFile", ceil(new.count() / batches))
+        writer.mode("append").parquet(landing)
     n_files = len(spark.read.schema(rows.schema).parquet(landing).inputFiles())
     reader = spark.readStream.option("maxFilesPerTrigger", max(1, n_files // batches))
     return reader.schema(rows.schema).parquet(landing)
