@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.ml.regression import LinearRegression
 
+from tests.plain_models import baseline_by_fold, frame, predict, ridge, rmse
 from tests.support import (
     assert_same_rows,
     csv_headers,
@@ -32,7 +33,7 @@ from tillcast.plans.preparation_sql import (
     SUITE_PREPARED_ROWS,
     SUITE_TRAINING_ROWS,
 )
-from tillcast.plans.splits_sql import in_global_folds, in_series_folds
+from tillcast.plans.splits_sql import in_global_folds
 from tillcast.plans.suite_sql import REPORT_PREDICTIONS, RIDGE_FORECAST
 from tillcast.schemas import CSV_HEADERS, LABEL, MODEL_INPUTS
 from tillcast.sources.tables import Tables
@@ -40,29 +41,6 @@ from tillcast.sources.tables import Tables
 SUITE, SERIES = list(SUITE_PREDICTORS), list(SERIES_PREDICTORS)
 
 
-def frame(data_dir: str, sql: str) -> pd.DataFrame:
-    return run_sql(data_dir, sql).to_pandas()
-
-
-def ridge(rows: pd.DataFrame, predictors: list[str], alpha: float) -> pd.Series:
-    """Coefficients by term, from the smallest solution on all rows at once."""
-    centred = rows[predictors] - rows[predictors].mean()
-    lengths = np.sqrt((centred**2).sum()).replace(0, np.inf)
-    design = np.vstack([centred / lengths, np.sqrt(alpha) * np.eye(len(predictors))])
-    target = np.append(rows[LABEL] - rows[LABEL].mean(), np.zeros(len(predictors)))
-    slopes = np.linalg.lstsq(design, target)[0] / lengths
-    intercept = rows[LABEL].mean() - slopes @ rows[predictors].mean()
-    return pd.Series({**slopes, "intercept": intercept})
-
-
-def predict(terms: pd.Series, rows: pd.DataFrame) -> pd.Series:
-    return rows.assign(intercept=1)[terms.index] @ terms
-
-
-def rmse(rows: pd.DataFrame, predicted) -> float:
-    return np.sqrt(np.mean((rows[LABEL] - predicted) ** 2))
-
-
 def as_csv_inputs(data_dir: str, folder, rename, line_end: str = "\n") -> str:
     folder.mkdir()
     for name in MODEL_INPUTS:
@@ -96,6 +74,14 @@ def test_wide_indicators_are_the_long_ones_pivoted(spark, small_dir):
     assert_same_rows(long, run_sql(small_dir, REQUEST_TYPE_INDICATORS).drop("indicator_pos"))
 
 
+def test_wide_indicators_of_types_that_differ_in_case_can_be_stored(spark, awkward_dir, tmp_path):
+    features.one_hot_requests_wide(spark, awkward_dir).write.parquet(str(tmp_path / "wide"))
+    wide = spark.read.parquet(str(tmp_path / "wide"))
+    upper, lower = (name for name in wide.columns if name.lower().startswith("type_a_"))
+    flags = wide.where("store IN (1, 2)").select("store", upper, lower).distinct()
+    assert tuples(flags) == [(1, 1, 0), (2, 0, 1)] and "Type_B" in wide.columns
+
+
 def test_input_sequences_hold_one_step_of_the_scaled_predictors(spark, awkward_dir):
     rows = features.neural_input_sequences(spark, awkward_dir)
     assert rows.where("size(sequence) != 1 OR size(sequence[0]) != 14").isEmpty()
@@ -124,7 +110,7 @@ def test_linear_cross_validation_equals_forty_refits(spark, awkward_dir):
     assert tuples(suite.linear_cross_validation(spark, awkward_dir)) == expected
 
 
-@pytest.mark.parametrize("task_rows", [10**6, 3_000], ids=["one task", "many tasks"])
+@pytest.mark.parametrize("task_rows", [10**6, 3_000], ids=["few blocks", "many blocks"])
 def test_tree_nodes_describe_their_rows(spark, medium_dir, limit_task_rows, task_rows):
     limit_task_rows(task_rows)
     nodes = suite.decision_tree_nodes(spark, medium_dir).toPandas().set_index("node_id")
@@ -195,6 +181,19 @@ def test_any_mllib_estimator_and_predictors_can_make_the_forecast(spark, small_d
     assert_same_rows(forecasts["mllib"], forecasts["built_in"])
 
 
+def test_only_the_chosen_columns_make_a_row_incomplete(spark, small_dir, tmp_path):
+    tables, models = Tables(spark, small_dir), {"ridge": Ridge()}
+    forecast = suite.forecast_with(tables, models, str(tmp_path), ["store_size"])["ridge"]
+    rows = frame(small_dir, SUITE_PREPARED_ROWS)
+    history = rows[rows.dataset == "history"]
+    usable = len(history.dropna(subset=["store_size", LABEL]))
+    assert usable > history.complete.sum()
+    assert list(pd.read_parquet(tmp_path / "reports" / "model_scores").train_rows) == [usable]
+    unanswered = forecast.where("weekly_sales IS NULL").count()
+    quarantined = pd.read_parquet(tmp_path / "quarantine").dataset.value_counts().to_dict()
+    assert quarantined == {"history": len(history) - usable, "request": unanswered}
+
+
 def test_a_saved_model_scores_reports_without_the_history(spark, awkward_dir, tmp_path):
     suite.save_ridge_model(Tables(spark, awkward_dir), str(tmp_path))
     without_history = Tables(spark, awkward_dir, paths={"sales_history": "/nowhere"})
@@ -214,15 +213,6 @@ def test_extra_trees_reproduce_training_rows_and_beat_the_mean_later(spark, smal
     assert (later[LABEL] - later.predicted_sales).abs().mean() < 0.6 * baseline
 
 
-def baseline_by_fold(data_dir: str) -> list[tuple]:
-    rows = frame(data_dir, in_series_folds(f"({SERIES_TRAINING_ROWS})"))
-    return [
-        (fold, len(train), len(held_out), weighted_error(held_out, train[LABEL].mean()))
-        for fold, held_out in rows.groupby("fold")
-        for train in [rows[rows.fold != fold]]
-    ]
-
-
 def test_series_recipe_forecasts_with_the_best_folds_model(spark, small_dir, tmp_path):
     scores = series.series_cross_validation(spark, small_dir, str(tmp_path / "folds")).toPandas()
     sizes = scores[["fold", "train_rows", "holdout_rows", "baseline_wmae"]]
@@ -276,6 +266,22 @@ def test_neural_recipe_runs_from_csv_inputs_and_its_jobs_agree(spark, small_dir,
     assert error < rmse(later, (low + high) / 2)
 
 
+def test_on_a_large_table_the_network_improves_and_beats_the_mean(spark, large_dir):
+    prepared = preparation.NeuralPreparation.fit(Tables(spark, large_dir))
+    model, _ = neural.train_network(prepared, seed=0)
+    first, last, later = model.history[0], model.history[-1], model.validation
+    assert model.train.n_rows > 300_000
+    assert last.loss < first.loss and last.val_loss < first.val_loss
+    assert last.val_loss < 0.95 * (later.variance + (later.mean - model.train.mean) ** 2)
+
+
+def test_on_a_large_table_a_store_attribute_matters_most(spark, large_dir):
+    importances = suite.feature_importances(spark, large_dir).toPandas()
+    assert set(importances.predictor[importances.rank_no == 1]) <= {"store_size", "type_code"}
+    flags = importances[importances.predictor.str.startswith("is_holiday")]
+    assert flags.groupby("model").importance.sum().max() < 0.5
+
+
 def test_leaderboard_scores_all_models_on_the_same_unclipped_rows(spark, small_dir):
     result = selection.model_leaderboard(spark, small_dir).toPandas().set_index("model")
     rows = frame(small_dir, SUITE_TRAINING_ROWS)
@@ -290,7 +296,9 @@ def test_leaderboard_scores_all_models_on_the_same_unclipped_rows(spark, small_d
         assert (result.rmse[model], result.wmae[model]) == pytest.approx(expected)
 
 
-def test_tree_search_resumes_without_repeating_finished_fits(spark, small_dir, tmp_path):
+def test_tree_search_repeats_finished_fits_only_on_new_input(
+    spark, small_dir, awkward_dir, tmp_path
+):
     first = selection.tree_settings_search(spark, small_dir, str(tmp_path))
     scores = first.toPandas()
     sizes = scores[["fold", "train_rows", "holdout_rows", "baseline_wmae"]]
@@ -304,6 +312,9 @@ def test_tree_search_resumes_without_repeating_finished_fits(spark, small_dir, t
     rewritten = {path.parent.name for path, _ in before ^ file_versions(tmp_path).items()}
     assert rewritten == {"depth-6-leaf-10"}
 
+    on_other_rows = selection.tree_settings_search(spark, awkward_dir, str(tmp_path)).toPandas()
+    np.testing.assert_allclose(on_other_rows[sizes.columns], baseline_by_fold(awkward_dir) * 6)
+
 
 def test_backward_elimination_equals_thirteen_refits(spark, awkward_dir):
     rows, remaining, expected = frame(awkward_dir, SERIES_TRAINING_ROWS), list(SERIES), []

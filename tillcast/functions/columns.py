@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -20,6 +21,19 @@ def named(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def distinct_names(wanted: Sequence[str], taken: Sequence[str] = ()) -> list[str]:
+    """Column names that differ from each other and from `taken` even to Spark, which ignores case.
+
+    Every name that would clash gets its position as a suffix, such as Type_A_0 and Type_a_1.
+    """
+    names = list(wanted)
+    while True:
+        uses = Counter(name.casefold() for name in (*taken, *names))
+        if all(uses[name.casefold()] == 1 for name in names):
+            return names
+        names = [f"{n}_{place}" if uses[n.casefold()] > 1 else n for place, n in enumerate(names)]
+
+
 def literal(value: str | float | None) -> str:
     """A text, or a double with all its digits, as SQL."""
     if isinstance(value, str):
@@ -37,6 +51,13 @@ def month_label(date: str = "week_date") -> Column:
     return F.date_format(date, "yyyy-MM")
 
 
+def folder_name(name: str) -> Column:
+    """A plain lower-case name as it is; any other made safe for all file systems, and unique."""
+    readable = F.left(F.regexp_replace(name, "[^A-Za-z0-9]+", "_"), F.lit(60))
+    unique = F.concat_ws("-", readable, F.left(F.sha2(name, 256), F.lit(16)))
+    return F.when(F.col(name).rlike(r"\A[a-z0-9_]{1,60}\z"), F.col(name)).otherwise(unique)
+
+
 def all_present(columns: Sequence[str]) -> Column:
     return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns))
 

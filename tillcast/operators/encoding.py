@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
+from tillcast.functions.columns import each_below
 from tillcast.operators.ordering import with_group_position
 from tillcast.session import small_table
 from tillcast.sources.scratch import checkpoint
@@ -72,6 +73,21 @@ class CategoryCodes:
         )
         return rows.join(codes, _level_text(rows, column) == F.col("_level"), "left").drop("_level")
 
+    def indicators(self, rows: DataFrame, column: str, prefix: str) -> DataFrame:
+        """`one_hot` with a row per level, however many: `indicator`, `indicator_pos`, `is_set`."""
+        levels = self.table.where(F.col("column_name") == column).select("code", "level_text")
+        each_level = each_below(F.nullif(F.lit(levels.count()), F.lit(0)))
+        return (
+            rows.withColumn("code", each_level)
+            .join(levels, "code")
+            .select(
+                *(name for name in rows.columns if name != column),
+                F.concat(F.lit(prefix), "level_text").alias("indicator"),
+                F.col("code").alias("indicator_pos"),
+                _level_text(rows, column).eqNullSafe(levels.level_text).cast("int").alias("is_set"),
+            )
+        )
+
     def levels(self, column: str) -> list[str]:
         """The levels of a column in code order. Raises if they are too many to be columns."""
         levels = self.table.where(F.col("column_name") == column).take(MAX_LISTED_LEVELS + 1)
@@ -88,15 +104,3 @@ def one_hot(rows: DataFrame, column: str, indicators: Mapping[str, str]) -> Data
     text = _level_text(rows, column)
     flags = [text.eqNullSafe(level).cast("int").alias(name) for name, level in indicators.items()]
     return rows.select(*(name for name in rows.columns if name != column), *flags)
-
-
-def one_hot_long(rows: DataFrame, column: str, indicators: Mapping[str, str]) -> DataFrame:
-    """`one_hot` with a row per indicator: `indicator`, `indicator_pos` and `is_set`."""
-    text = _level_text(rows, column)
-    cells = F.array(
-        *(
-            F.struct(F.lit(name), F.lit(position), text.eqNullSafe(level).cast("int"))
-            for position, (name, level) in enumerate(indicators.items())
-        )
-    ).cast("array<struct<indicator: string, indicator_pos: int, is_set: int>>")
-    return rows.select(*(name for name in rows.columns if name != column), F.inline(cells))
