@@ -51,6 +51,11 @@ OTHER_TEXTS = [
     ("forecast", "id,weekly_sales\n1_2_2013-01-04,inf\n-1_2_2013-01-04,1\n1_2_2013-01-04,NA\nx"),
     ("forecast", "ID,Weekly_Sales\n"),
     ("forecast", ""),
+    ("forecast", "x,WEEKLY_SALES,id\n,1,07_3_2010-02-12\n,9,7_03_2010-02-12\n,2,1_9_2010-02-05"),
+    ("forecast", "ID,Weekly_Sales\n1_2_2010-02-05,8\n1_99999999999999999999_2010-01-01,1"),
+    ("odd/kind", "É,é,File_ID,n,N\n1,x,true,1,a\n2,,FALSE,2,b"),
+    ("odd/kind", "n,file_id\n1.5,7\n1"),
+    ("odd/kind", "n\n3"),
 ]
 
 

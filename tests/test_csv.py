@@ -8,8 +8,20 @@ import pytest
 from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, csv_headers, friday, run_sql, tuples, write_inputs
 from tillcast.errors import SchemaError
-from tillcast.plans import ingest, ingest_sql, planners, quality
+from tillcast.functions.columns import forecast_id
+from tillcast.plans import (
+    deliveries,
+    deliveries_sql,
+    inference,
+    inference_sql,
+    ingest,
+    ingest_sql,
+    planners,
+    quality,
+)
 from tillcast.schemas import SALES_HISTORY, STORES
+from tillcast.sources.file_ids import identify
+from tillcast.sources.forecast_files import KEYED_LAYOUT, SERIES_LAYOUT, write_forecast
 from tillcast.sources.tables import (
     Tables,
     read_csv_by_name,
@@ -84,12 +96,14 @@ def test_validation_names_every_missing_or_mistyped_column(spark, tmp_path):
         ("history", ingest.quarantine_history_csv, ingest_sql.REJECTED_HISTORY_LINES),
         ("features", ingest.load_features_csv, ingest_sql.VALID_CONDITION_LINES),
         ("stores", ingest.load_stores_csv, ingest_sql.NEWEST_STORE_LINES),
+        ("forecast", deliveries.check_forecast_files, deliveries_sql.FORECAST_FILE_CHECKS),
+        (None, inference.infer_csv_types, inference_sql.INFERRED_COLUMN_TYPES),
     ],
-    ids=["history", "quarantine", "features", "stores"],
+    ids=["history", "quarantine", "features", "stores", "checks", "types"],
 )
 def test_a_folder_of_files_loads_like_the_archive(spark, awkward_dir, tmp_path, kind, job, sql):
     for file_id, file_kind, text in awkward_tables()["csv_files"]:
-        if file_kind == kind:
+        if kind in (file_kind, None):
             write(tmp_path / f"export 2010 {file_id}.csv", text)
     assert_same_rows(job(spark, "", csv_folder=str(tmp_path)), run_sql(awkward_dir, sql))
 
@@ -101,6 +115,73 @@ def test_files_without_a_number_are_ordered_by_their_time(spark, tmp_path):
     assert ingest.load_stores_csv(spark, "", csv_folder=str(tmp_path)).first().store_type == "new"
 
 
+def test_dates_in_file_names_are_not_taken_for_serial_numbers(spark, tmp_path):
+    for modified, day in enumerate(["2010-12-31", "2011-01-05"], 1_000_000_000):
+        path = write(tmp_path / f"stores_{day}.csv", f"Store,Type,Size\r1,{day},5")
+        os.utime(path, (modified, modified))
+    stores = ingest.load_stores_csv(spark, "", csv_folder=str(tmp_path))
+    assert tuples(stores) == [(1, "2011-01-05", 5, 2)]
+
+
+@pytest.mark.parametrize(
+    ("known", "expected"),
+    [
+        ({}, {"a/x_10.csv": 10, "a/x_9.csv.gz": 9}),
+        ({}, {"file_id=-4/part-0.txt": -4, "file_id=7/part-1.txt": 7}),
+        ({}, {"a/x_5.csv": 1, "b/x_5.csv": 2}),
+        ({}, {"x_05.csv": 1, "x_5.csv": 2}),
+        ({"x_5.csv": 5}, {"x_3.csv": 3}),
+        ({"x_5.csv": 5}, {"y_5.csv": 6}),
+    ],
+)
+def test_file_ids_are_serial_numbers_only_where_those_are_unambiguous(spark, known, expected):
+    new = spark.createDataFrame([(f"file:/{p}", 0) for p in expected], "path string, modified int")
+    known = [(f"file:/{path}", file_id) for path, file_id in known.items()]
+    ids = identify(new, spark.createDataFrame(known, "path string, file_id long"))
+    assert {row.path.removeprefix("file:/"): row.file_id for row in ids.collect()} == expected
+
+
+def test_a_folder_of_unknown_layout_is_loaded_by_majority(spark, tmp_path):
+    texts = ["N,Flag\n1,true\n2\n", "n,line_no\nNA,x\n3,y\n", "flag,n\nFALSE,four\n,5\n"]
+    for number, text in enumerate(texts, 1):
+        write(tmp_path / "mine" / f"{number}.csv", text)
+    report = inference.load_inferred_csv(spark, "", f"{tmp_path}/out", f"{tmp_path}/mine/")
+    assert tuples(report.drop("kind")) == [
+        ("flag", "boolean", 2, 2, 1, 0, None, None),
+        ("line_no", "string", 1, 2, 0, 0, None, None),
+        ("n", "integer", 3, 3, 1, 1, 1.0, 5.0),
+    ]
+
+    def output(name):
+        return spark.read.parquet(f"{tmp_path}/out/{name}")
+
+    assert output("tables/mine").columns == ["file_id", "line_no", "flag", "line_no_1", "n"]
+    assert tuples(output("tables/mine")) == [
+        (1, 2, True, None, 1),
+        (2, 2, None, "x", None),
+        (2, 3, None, "y", 3),
+        (3, 2, False, None, None),
+        (3, 3, None, None, 5),
+    ]
+    assert tuples(output("quarantine/values")) == [("mine", 3, 2, "n", "integer", "four")]
+    assert tuples(output("quarantine/lines")) == [(1, 3, "2")]
+    assert output("file_types").count() == 6
+
+
+@pytest.mark.parametrize("layout", [SERIES_LAYOUT, KEYED_LAYOUT], ids=["plain", "with keys"])
+def test_the_parts_of_a_recipes_output_are_scored_as_one_forecast(spark, tmp_path, layout):
+    sales = [(1, 1, friday(0), 10.0, True), (1, 2, friday(0), 20.0, False)]
+    sales += [(1, 3, friday(0), 5.0, False), (2, 1, friday(0), 5.0, False)]
+    actuals = write_inputs(tmp_path / "in", sales_history=sales) + "/sales_history.parquet"
+    predicted = [
+        (1, dept, friday(0), value, False) for dept, value in {1: 11.0, 2: 13.0, 9: 0.0}.items()
+    ]
+    forecast = spark.createDataFrame(predicted, SALES_HISTORY).withColumn("id", forecast_id())
+    write_forecast(forecast.repartitionByRange(3, "dept"), f"{tmp_path}/forecast", layout)
+    scores = deliveries.score_forecast_files(spark, "", f"{tmp_path}/forecast", actuals, True)
+    assert tuples(scores) == [(0, layout is SERIES_LAYOUT, 2, 1, 1, 5.0, 2.0)]
+
+
 @pytest.mark.parametrize("from_folder", [False, True], ids=["archive", "folder"])
 def test_a_long_file_keeps_its_line_numbers_across_tasks(spark, configure, tmp_path, from_folder):
     configure({"spark.sql.files.maxPartitionBytes": 10_000})

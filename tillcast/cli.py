@@ -6,14 +6,18 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from tillcast.plans import (
     baselines,
+    deliveries,
+    explanations,
     features,
     grouped,
     history,
+    inference,
     ingest,
     neural,
     planners,
@@ -28,8 +32,8 @@ from tillcast.session import build_session
 from tillcast.streaming import conditions, reports, requests
 
 _JOB_MODULES = (
-    *(ingest, quality, history, splits, planners, preparation, features),
-    *(baselines, suite, series, neural, selection, grouped),
+    *(ingest, inference, deliveries, quality, history, splits, planners, preparation, features),
+    *(baselines, suite, series, explanations, neural, selection, grouped),
     *(requests, reports, conditions),
 )
 # How to read an option, by the annotation of the job's parameter. Others are for Python callers.
@@ -42,21 +46,21 @@ _OPTION_TYPES = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """All jobs by name: the functions whose first parameters are `spark` and `data_dir`."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("tillcast", description="Weekly retail sales forecasting.")
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("tillcast", description="Runs one job on a folder of tables.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -73,8 +77,8 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
+    options = vars(_parser(modules).parse_args(argv))
     job, result_path = options.pop("job"), options.pop("result")
     result = job(build_session(), **options)
     if result_path:

@@ -1,38 +1,34 @@
-"""Loading and checking raw CSV files, from the `csv_files` archive or from a folder."""
+"""Loading raw CSV files of known layout, from the `csv_files` archive or from a folder."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions import parsing
 from tillcast.session import concurrently
 from tillcast.sources import raw_csv
-from tillcast.sources.forecast_files import SERIES_LAYOUT, STANDARD_LAYOUT
 from tillcast.sources.scratch import output_folder
 from tillcast.sources.stored import write_table
 from tillcast.sources.tables import Tables
 
-_FORECAST_ID = r"\A[0-9]+_[0-9]+_(.*)\z"
-# The types that a column can be inferred to have, narrowest first.
-_INFERRED_TYPES = {
-    "integer": parsing.as_integer,
-    "double": parsing.as_double,
-    "boolean": parsing.as_flag,
-}
-
 
 def archived_files(tables: Tables, kind: str) -> DataFrame:
     return tables.archive.where(F.col("kind") == kind)
 
 
-def _parsed_lines(tables: Tables, layout: raw_csv.Layout, csv_folder: str | None) -> DataFrame:
+def file_lines(
+    tables: Tables, kind: str, csv_folder: str | None, read_header: raw_csv.HeaderReader
+) -> DataFrame:
+    """The lines of all files in `csv_folder` or, without one, of the archived files of a kind."""
     if csv_folder:
-        return layout.parse(raw_csv.folder_lines(tables.spark, csv_folder, layout.read_header))
-    archived = archived_files(tables, layout.kind)
-    return layout.parse(raw_csv.archive_lines(archived, layout.read_header))
+        return raw_csv.folder_lines(tables.spark, csv_folder, read_header)
+    return raw_csv.archive_lines(archived_files(tables, kind), read_header)
+
+
+def parsed_lines(tables: Tables, layout: raw_csv.Layout, csv_folder: str | None) -> DataFrame:
+    return layout.parse(file_lines(tables, layout.kind, csv_folder, layout.read_header))
 
 
 def _load(
@@ -44,7 +40,7 @@ def _load(
 ) -> DataFrame:
     """Parse the files once; write the valid lines to `table` and the others to `quarantine`."""
     folder = output_folder(tables.spark, output_dir, f"load-{layout.kind}")
-    parsed = _parsed_lines(tables, layout, csv_folder).persist()
+    parsed = parsed_lines(tables, layout, csv_folder).persist()
     try:
         table, _ = concurrently(
             tables.spark,
@@ -69,7 +65,7 @@ def quarantine_history_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_folder: str | None = None
 ) -> DataFrame:
     """List each rejected line of the raw sales files with its place and first fault."""
-    parsed = _parsed_lines(Tables(spark, data_dir), raw_csv.HISTORY_FILES, csv_folder)
+    parsed = parsed_lines(Tables(spark, data_dir), raw_csv.HISTORY_FILES, csv_folder)
     folder = output_folder(spark, output_dir, "history-quarantine")
     return write_table(raw_csv.rejected_lines(parsed), f"{folder}/quarantine")
 
@@ -93,74 +89,3 @@ def load_stores_csv(
     """Build the store table from all editions of the store list; a store's last valid line wins."""
     tables = Tables(spark, data_dir)
     return _load(tables, raw_csv.STORE_FILES, csv_folder, output_dir, _newest_edition)
-
-
-def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the column types of every archived file, to spot a drifting layout before loading.
-
-    Only lines as wide as their header count, and one odd value decides a column's type.
-    """
-    field, is_header = F.col("field"), F.col("line_no") == 1
-    fields = (
-        raw_csv.archive_lines(Tables(spark, data_dir).archive, lambda header: header)
-        .withColumn("fields", parsing.split_fields(F.col("raw_line")))
-        .select(
-            "file_id",
-            "line_no",
-            "header",
-            F.posexplode(F.when(F.size("fields") == F.size("header"), F.col("fields"))).alias(
-                "column_pos", "field"
-            ),
-        )
-    )
-    is_value = ~is_header & ~parsing.is_missing(field)
-    n_values = F.count_if(is_value)
-    inferred = F.when(n_values == 0, "empty")
-    for name, read in _INFERRED_TYPES.items():
-        inferred = inferred.when(F.count(F.when(is_value, read(field))) == n_values, name)
-    column_name = F.col("header")[F.col("column_pos")].alias("column_name")
-    return fields.groupBy("file_id", "column_pos", column_name).agg(
-        inferred.otherwise("string").alias("inferred_type"),
-        n_values.alias("n_values"),
-        (F.count_if(~is_header) - n_values).alias("n_missing"),
-    )
-
-
-def _is_forecast_header(fields: Column) -> Column:
-    accepted = (F.lit(list(layout.values())) for layout in (STANDARD_LAYOUT, SERIES_LAYOUT))
-    return F.coalesce(fields.isin(*accepted), F.lit(False))
-
-
-def check_forecast_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accept or refuse each delivered forecast file, counting its lines by their first fault.
-
-    A file is accepted if its header is right and it has lines, all of them good and none repeated.
-    """
-    delivered = archived_files(Tables(spark, data_dir), "forecast")
-    fields, outcome = F.col("fields"), F.col("outcome")
-    id_text, value = F.get(fields, 0), parsing.as_double(F.get(fields, 1))
-    first_fault = (
-        F.when(F.coalesce("line_no", F.lit(1)) == 1, None)
-        .when(F.size(fields) != 2, "bad_shape")
-        .when(parsing.as_date(F.regexp_extract(id_text, _FORECAST_ID, 1)).isNull(), "bad_id")
-        .when(value.isNull(), "bad_value")
-        .otherwise("good")
-    )
-    is_good = outcome == "good"
-    counts = (
-        raw_csv.archive_lines(delivered, _is_forecast_header)
-        .withColumn("fields", parsing.split_fields(F.col("raw_line")))
-        .withColumn("outcome", first_fault)
-        .groupBy("file_id", F.col("header").alias("header_ok"))
-        .agg(
-            F.count(outcome).alias("n_lines"),
-            *(
-                F.count_if(outcome == name).alias(f"n_{name}")
-                for name in ("bad_shape", "bad_id", "bad_value", "good")
-            ),
-            (F.count_if(is_good) - F.count_distinct(F.when(is_good, id_text))).alias("n_repeated"),
-            F.count_if(is_good & (value < 0)).alias("n_negative"),
-        )
-    )
-    accepted = F.expr("header_ok AND n_lines > 0 AND n_good = n_lines AND n_repeated = 0")
-    return counts.withColumn("accepted", accepted)

@@ -3,7 +3,7 @@
 from tillcast.schemas import MEASURES
 from tillcast.sources.raw_csv_sql import FILES_AND_LINES, day, flag, integer, missing, number
 
-_PARSED_HISTORY_LINES = f"""
+PARSED_HISTORY_LINES = f"""
 WITH {FILES_AND_LINES}, placed AS (
     SELECT *, list_transform(['store', 'dept', 'date', 'weekly_sales', 'isholiday'],
         lambda name: list_position(list_transform(header, lambda h: lower(h)), name)) AS p
@@ -22,11 +22,11 @@ WITH {FILES_AND_LINES}, placed AS (
     FROM placed
 )"""
 
-VALID_HISTORY_LINES = f"""{_PARSED_HISTORY_LINES}
+VALID_HISTORY_LINES = f"""{PARSED_HISTORY_LINES}
 SELECT file_id, store, dept, week_date, weekly_sales, is_holiday FROM parsed WHERE reason IS NULL
 """
 
-REJECTED_HISTORY_LINES = f"""{_PARSED_HISTORY_LINES}
+REJECTED_HISTORY_LINES = f"""{PARSED_HISTORY_LINES}
 SELECT file_id, line_no, reason, raw_line FROM parsed WHERE reason IS NOT NULL
 """
 
@@ -52,48 +52,3 @@ WHERE kind = 'stores' AND len(f) = 3
     AND store IS NOT NULL AND NOT {missing("f[2]")} AND store_size IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY store ORDER BY file_id DESC, line_no DESC) = 1
 """
-
-INFERRED_COLUMN_TYPES = f"""
-WITH {FILES_AND_LINES}, headings AS (
-    SELECT file_id, unnest(header) AS column_name, generate_subscripts(header, 1) AS place
-    FROM files
-), cells AS (
-    SELECT file_id, unnest(f) AS v, generate_subscripts(f, 1) AS place
-    FROM lines WHERE len(f) = len(header)
-), counted AS (
-    SELECT file_id, place, column_name,
-        count(*) FILTER (NOT {missing("v")}) AS n_values,
-        count(*) FILTER ({missing("v")}) AS n_missing,
-        count({integer("v")}) AS integers, count({number("v")}) AS numbers,
-        count({flag("v")}) AS flags
-    FROM headings LEFT JOIN cells USING (file_id, place) GROUP BY ALL
-)
-SELECT file_id, (place - 1)::INT AS column_pos, column_name,
-    CASE n_values WHEN 0 THEN 'empty' WHEN integers THEN 'integer' WHEN numbers THEN 'double'
-        WHEN flags THEN 'boolean' ELSE 'string' END AS inferred_type,
-    n_values, n_missing
-FROM counted
-"""
-
-FORECAST_FILE_CHECKS = f"""
-WITH {FILES_AND_LINES}, parsed AS (
-    SELECT file_id, f[1] AS id, {number("f[2]")} AS amount,
-        CASE WHEN len(f) <> 2 THEN 'shape'
-             WHEN NOT regexp_full_match(id, '[0-9]+_[0-9]+_[^_]*')
-                OR {day("split_part(id, '_', 3)")} IS NULL THEN 'id'
-             WHEN amount IS NULL THEN 'value' ELSE 'good' END AS outcome
-    FROM lines
-)
-SELECT file_id,
-    coalesce(header IN (['ID', 'Weekly_Sales'], ['Id', 'Weekly_Sales']), false) AS header_ok,
-    count(outcome) AS n_lines,
-    count(*) FILTER (outcome = 'shape') AS n_bad_shape,
-    count(*) FILTER (outcome = 'id') AS n_bad_id,
-    count(*) FILTER (outcome = 'value') AS n_bad_value,
-    count(*) FILTER (outcome = 'good') AS n_good,
-    n_good - count(DISTINCT id) FILTER (outcome = 'good') AS n_repeated,
-    count(*) FILTER (outcome = 'good' AND amount < 0) AS n_negative,
-    header_ok AND n_lines > 0 AND n_good = n_lines AND n_repeated = 0 AS accepted
-FROM files LEFT JOIN parsed USING (file_id)
-WHERE kind = 'forecast' GROUP BY file_id, header
-"""
