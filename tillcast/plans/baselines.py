@@ -13,7 +13,7 @@ from tillcast.operators.folds import FOLD, assign_series_folds
 from tillcast.schemas import LABEL, SERIES, SERIES_WEEK
 from tillcast.session import concurrently, small_table
 from tillcast.sources.forecast_files import write_forecast
-from tillcast.sources.scratch import output_folder, scratch_table
+from tillcast.sources.scratch import checkpoint, output_folder, scratch_table
 from tillcast.sources.stored import write_table
 from tillcast.sources.tables import Tables
 
@@ -33,6 +33,7 @@ def _totals(sales: DataFrame, *keys: str | Column) -> DataFrame:
 def baseline_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate predicting each row by its own series' mean in the other four folds."""
     rows = assign_series_folds(Tables(spark, data_dir).history.where(F.isnotnull(LABEL)))
+    rows = checkpoint(rows.select(*SERIES, FOLD, LABEL, "is_holiday"))
 
     def in_other_folds(column: str) -> Column:
         return F.sum(column).over(Window.partitionBy(*SERIES)) - F.col(column)
