@@ -15,7 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tillcast.llm.texts import Pieces, hash_rows, hash_strings, offsets_of, owners_of, scramble
+from tillcast.llm.texts import Pieces, hash_rows, hash_strings, offsets_of, owners_of
+from tillcast.operators.arrays import scramble
 
 _VALUES_PER_STEP = 32
 _PAIRS_AT_ONCE = 1 << 16

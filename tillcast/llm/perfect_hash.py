@@ -11,7 +11,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillcast.llm.texts import hash_strings, offsets_of, scramble
+from tillcast.llm.texts import hash_strings, offsets_of
+from tillcast.operators.arrays import scramble
 
 ABSENT = -1
 _BITS_PER_KEY = 3

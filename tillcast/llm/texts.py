@@ -15,13 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.columns import quoted
+from tillcast.operators.arrays import scramble
 
 # Working arrays take some tens of times the size of the text that they describe.
 CHUNK_BYTES = 1 << 20
-# The multipliers of the SplitMix64 generator: its increment, and those of its output function.
-_GOLDEN, _MIX_A, _MIX_B = np.array(
-    [0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64
-)
+# An odd multiplier with well-mixed bits: the golden ratio's fraction of 2**64.
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
 def text_of(name: str) -> Column:
@@ -99,18 +98,11 @@ def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return positions, numbers
 
 
-def scramble(keys: np.ndarray) -> np.ndarray:
-    """A bijection of unsigned 64-bit keys in which every bit affects all others."""
-    keys = (keys ^ (keys >> 30)) * _MIX_A
-    keys = (keys ^ (keys >> 27)) * _MIX_B
-    return keys ^ (keys >> 31)
-
-
 def hash_rows(rows: np.ndarray) -> np.ndarray:
     """A 64-bit polynomial hash along the last axis of unsigned integers."""
     hashes = np.ones(rows.shape[:-1], np.uint64)
     for column in np.moveaxis(rows, -1, 0):
-        hashes *= _MIX_A
+        hashes *= _GOLDEN
         hashes += column
     return hashes
 
