@@ -69,14 +69,14 @@ def test_cut_and_damaged_files_are_refused():
         PlaneReader(io.BytesIO(whole[:40] + b"\xff\xff" + whole[42:])).ids(0, 1)
 
 
-@given(st.lists(st.text() | st.text(" \n\u00a0\u0301'sΣe1."), min_size=1))
+@given(st.lists(st.text() | st.text(" \n\u00a0\u0301'sSΣÉe1.!"), min_size=1))
 def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, expected_ids, texts):
     assert encoder.encode(pa.array(texts)).to_pylist() == [expected_ids(text) for text in texts]
 
 
 def test_tokenizers_that_heed_spaces_need_whole_texts():
     path = tokenizer_file("byte_bpe_50k.json")
-    with pytest.raises(ValueError, match="white space"):
+    with pytest.raises(ValueError, match="word by word"):
         WordEncoder(path)
     ids = TextEncoder(path).encode(pa.array(["a  b", ""])).to_pylist()
     assert ids == [Tokenizer.from_file(path).encode("a  b").ids, []]

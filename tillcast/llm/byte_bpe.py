@@ -92,12 +92,13 @@ class Vocabulary:
         """For each distinct pre-token, the bytes of its 32-bit ids."""
         slots = self._whole.slots(pieces)
         missed = pa.array(slots == ABSENT)
-        merged = self._merged.results(pieces.filter(missed).to_pylist(), self._merge)
+        merged = self._merged.results(pieces.filter(missed), self._merge)
         whole = binary_of(self._slot_ids[slots], np.arange(len(slots) + 1))
-        return pc.replace_with_mask(whole, missed, pa.array(merged, pa.binary()))
+        return pc.replace_with_mask(whole, missed, merged)
 
-    def _merge(self, pieces: list[bytes]) -> list[bytes]:
-        return [array("i", merge_bytes(piece, self._ranks)).tobytes() for piece in pieces]
+    def _merge(self, pieces: pa.Array) -> pa.Array:
+        merged = (merge_bytes(piece, self._ranks) for piece in pieces.to_pylist())
+        return pa.array([array("i", ids).tobytes() for ids in merged], pa.binary())
 
 
 class ByteBpe:

@@ -2,68 +2,78 @@
 
 from __future__ import annotations
 
-import os
-from array import array
-from functools import cached_property
 from itertools import batched
-from pathlib import Path
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tillcast.llm.texts import Memo, Pieces, bytes_of
+from tillcast.llm.texts import Memo, Pieces, binary_of, bytes_of, offsets_of
 
-_TEXTS_PER_CALL = 1024
+_WORDS_PER_CALL = 512
+# Western European letters, and then any ASCII punctuation.
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[[:punct:]]*$"
 
 
 class TextEncoder:
     """Encodes whole texts by the tokenizer in a local JSON file, adding no special tokens."""
 
     def __init__(self, path: str):
-        self._definition = Path(path).read_text(encoding="utf-8")
+        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        return _as_lists(pa.array(self._packed_ids(texts.to_pylist()), pa.binary()), slice(None))
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    def _packed_ids(self, texts: list[str]) -> list[bytes]:
-        return [
-            array("I", encoding.ids).tobytes()
-            for some in batched(texts, _TEXTS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        ]
+        ids = (self._tokenizer.encode(t, add_special_tokens=False).ids for t in texts.to_pylist())
+        return pa.array(ids, pa.list_(pa.uint32()))
 
 
 class WordEncoder(TextEncoder):
-    """The same ids many times faster, for tokenizers that split at white space and drop it.
+    """The same ids many times faster, for tokenizers that work word by word.
 
-    A text's ids are then those of its words in a row, so each distinct word is encoded only once.
-    Tokenizers that can be seen to heed white space are refused.
+    Those drop white space, ignore case, and part letters from punctuation. A text's ids are then
+    those of its words in a row, so each distinct word needs to be encoded only once. A tokenizer
+    that can be seen to work otherwise is refused.
     """
 
     def __init__(self, path: str):
         super().__init__(path)
         self._known = Memo()
-        probe = pa.array([" It's  one,\ttwo\r\n3 4\x0b\x0c. "])
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        signed = [f"Café{sign}{sign}" for sign in punctuation]
+        spaced = " It's  one,\ttwo\r\n3 4\x0b\x0c. "
+        probe = pa.array([spaced, ascii_letters, *signed, *added, *map(str.swapcase, added)])
         if self.encode(probe) != super().encode(probe):
-            raise ValueError(f"The tokenizer in {path} heeds white space; use TextEncoder")
+            raise ValueError(f"The tokenizer in {path} does not work word by word; use TextEncoder")
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         words = Pieces.words(texts)
-        packed = self._known.results(words.vocabulary.to_pylist(), self._packed_ids)
-        return _as_lists(pa.array(packed, pa.binary()).take(words.ids), words.offsets)
-
-
-def _as_lists(packed: pa.Array, firsts: np.ndarray | slice) -> pa.ListArray:
-    """Lists of the ids in `packed`, of which one starts at each of the entries `firsts`."""
-    data, offsets = bytes_of(packed)
-    return pa.ListArray.from_arrays(offsets[firsts] // 4, data.view(np.uint32))
+        halves = _halves(words.vocabulary).dictionary_encode()
+        of_halves = self._known.results(halves.dictionary, self._pack).take(halves.indices)
+        data, offsets = bytes_of(of_halves)
+        data, offsets = bytes_of(binary_of(data, offsets[::2]).take(words.ids))
+        return pa.ListArray.from_arrays(offsets[words.offsets] // 4, data.view(np.uint32))
+
+    def _pack(self, words: pa.Array) -> pa.Array:
+        """For each word, the bytes of its 32-bit ids."""
+        ids, lengths = [], []
+        for some in batched(words.to_pylist(), _WORDS_PER_CALL):
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids += encoding.ids
+            lengths += np.bincount(np.intp(encoding.word_ids), minlength=len(some)).tolist()
+        return binary_of(np.array(ids, np.uint32), offsets_of(lengths))
+
+
+def _halves(words: pa.Array) -> pa.Array:
+    """Two strings per word: a plain one's letters and punctuation, or any other one and nothing.
+
+    Plain words lose their ASCII capitals, so that most forms of a word share their first half.
+    """
+    is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+    data, offsets = bytes_of(pc.if_else(is_plain, pc.ascii_lower(words), words))
+    first_halves = pc.if_else(is_plain, pc.ascii_rtrim(words, punctuation), words)
+    cuts = offsets.repeat(2)[:-1]
+    cuts[1::2] += pc.binary_length(first_halves).to_numpy()
+    return binary_of(data, cuts).cast(pa.string())

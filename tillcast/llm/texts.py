@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterator, Sequence
-from itertools import islice, pairwise
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -43,12 +43,14 @@ def chunks(values: pa.Array, size: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     return (values[first:end] for first, end in pairwise([*firsts, len(values)]))
 
 
-def map_chunks(function: Callable[[pa.Array], pa.Array], values: Column, returns: str) -> Column:
+def map_chunks(
+    function: Callable[[pa.Array], pa.Array], values: Column, returns: str, size: int = CHUNK_BYTES
+) -> Column:
     """One value of type `returns` per row, computed for a chunk of `values` at a time."""
 
     @F.arrow_udf(returns)
     def apply(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(chunk) for chunk in chunks(batch)])
+        return pa.concat_arrays([function(chunk) for chunk in chunks(batch, size)])
 
     return apply(values)
 
@@ -187,20 +189,28 @@ class Pieces(NamedTuple):
 
 
 class Memo:
-    """Remembers the results of a costly function of short strings, within a bound on memory."""
-
-    def __init__(self, most_entries: int = 600_000, longest_key: int = 48):
-        self._known, self._most_entries, self._longest_key = {}, most_entries, longest_key
-
-    def results(self, keys: Sequence, compute: Callable[[list], list]) -> list:
-        """One result per key. `compute` gets the list of those that are not known."""
-        results = list(map(self._known.get, keys))
-        missing = [place for place, result in enumerate(results) if result is None]
-        for place, result in zip(missing, compute([keys[place] for place in missing])):
-            results[place] = result
-            if len(keys[place]) <= self._longest_key:
-                self._known[keys[place]] = result
-        if len(self._known) > self._most_entries:
-            # Frequent keys are met early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), self._most_entries // 2))
-        return results
+    """Remembers the binary results of a costly function of strings, in up to `most_bytes`."""
+
+    def __init__(self, most_bytes: int = 96 << 20):
+        self._keys, self._results, self._most_bytes = [], [], most_bytes
+
+    def results(self, keys: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """One result for each of the distinct `keys`. `compute` gets those that are not known."""
+        wanted_at = pc.index_in(pa.chunked_array(self._keys, keys.type), keys)
+        known = pa.chunked_array(self._results, pa.binary()).filter(wanted_at.is_valid())
+        known_places = wanted_at.drop_null().to_numpy()
+        new_places = np.delete(np.arange(len(keys)), known_places)
+        new = compute(new_keys := keys.take(new_places))
+        if len(new):
+            self._remember(new_keys, new)
+        order = np.empty(len(keys), np.intp)
+        order[np.append(known_places, new_places)] = np.arange(len(keys))
+        return pa.concat_arrays([*known.chunks, new]).take(order)
+
+    def _remember(self, keys: pa.Array, results: pa.Array) -> None:
+        self._keys.append(keys)
+        self._results.append(results)
+        # Frequent keys are met early, so the older half is the one worth keeping.
+        while sum(part.nbytes for part in self._keys + self._results) > self._most_bytes:
+            kept = len(self._keys) // 2
+            del self._keys[kept:], self._results[kept:]
