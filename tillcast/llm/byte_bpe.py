@@ -11,7 +11,6 @@ from array import array
 from base64 import b64decode
 from collections.abc import Mapping
 from heapq import heapify, heappop, heappush
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -22,11 +21,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm.perfect_hash import ABSENT, PerfectHash
-from tillcast.llm.texts import Memo, binary_of, bytes_of, map_chunks, offsets_of, shared, text_of
+from tillcast.llm.texts import (
+    Memo,
+    binary_of,
+    bytes_of,
+    map_chunks,
+    offsets_of,
+    shared,
+    text_of,
+    with_fields,
+)
 
 # The customary pre-tokens of byte-level vocabularies: contractions, words, numbers, signs, spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The more text is looked up at once, the fewer of its pre-tokens are distinct.
+_LOOKUP_BYTES = 8 << 20
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """A local rank file, each of whose lines has a token in Base64 and its rank."""
@@ -76,8 +87,9 @@ class Vocabulary:
         self._tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        matches = [self._pattern.findall(text, concurrent=False) for text in texts.to_pylist()]
-        pieces = pa.array(list(chain.from_iterable(matches)), pa.binary()).dictionary_encode()
+        found = (self._pattern.findall(text, concurrent=False) for text in texts.to_pylist())
+        matches = [pa.array(pieces, pa.binary()) for pieces in found]
+        pieces = pa.concat_arrays(matches).dictionary_encode()
         data, offsets = bytes_of(self._packed_ids(pieces.dictionary).take(pieces.indices))
         first_ids = offsets[offsets_of(list(map(len, matches)))] // 4
         return pa.ListArray.from_arrays(first_ids, data.view(np.int32))
@@ -121,8 +133,11 @@ class ByteBpe:
         one. Other columns stay, unless named like an added one.
         """
         vocabulary = self._vocabulary
-        ids = map_chunks(lambda texts: vocabulary.value.encode(texts), text_of(text), "array<int>")
-        encoded = docs.withColumn("token_ids", ids)
+        ids = map_chunks(
+            lambda texts: vocabulary.value.encode(texts), text_of(text), "array<int>", _LOOKUP_BYTES
+        )
+        # As a plain column, the ids would be computed anew for every Python function of them.
+        encoded = with_fields(docs, F.struct(ids.alias("token_ids")))
         return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
     def decode(self, ids: Column) -> Column:
