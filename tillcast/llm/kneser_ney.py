@@ -28,7 +28,6 @@ from tillcast.llm.texts import (
     per_run,
     translate,
 )
-from tillcast.operators.profiling import union_all
 
 _SPACE = ord(" ")
 _UNIFORM = 1 / (sys.maxunicode + 1)
@@ -84,21 +83,26 @@ def count_grams(docs: DataFrame, keys: Sequence[str], order: int) -> DataFrame:
     return counted.groupBy(*keys, "gram").agg(F.sum("n").alias("n"))
 
 
-def estimate(counts: DataFrame, order: int, min_share: float) -> DataFrame:
-    """From `lang`, `gram` and `n` of the longest n-grams, the `own` probability of all orders.
+def all_orders(counts: DataFrame, order: int) -> DataFrame:
+    """From `lang`, `gram` and `n` of the longest n-grams, the same and a `count` per `length`."""
+    length = F.col("length")
+    extensions = F.count_distinct(F.right("longest", length + 1))
+    return (
+        counts.select("lang", "n", F.col("gram").alias("longest"))
+        .withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(order))))
+        .groupBy("lang", "length", F.right("longest", length).alias("gram"))
+        .agg(F.sum("n").alias("n"), extensions.alias("count"))
+        .withColumn("count", F.when(length == order, F.col("n")).otherwise(F.col("count")))
+    )
+
+
+def estimate(grams: DataFrame, min_share: float) -> DataFrame:
+    """From the result of `all_orders`, the `own` probability of each `lang` and `gram`.
 
     An n-gram that is under `min_share` of its language's text gets no row, which bounds a model by
     `order / min_share` rows however large the corpus. It still counts in every statistic, and its
     probability is handed to the next lower order through the backoff weight.
     """
-    suffix = F.substr("gram", F.lit(2)).alias("gram")
-    longest = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    levels = [longest.withColumn("count", F.col("n"))]
-    for _ in range(order - 1):
-        shorter = levels[-1].groupBy("lang", suffix)
-        levels.append(shorter.agg(F.sum("n").alias("n"), F.count("*").alias("count")))
-    grams = union_all(levels).withColumn("length", F.length("gram"))
-
     # Ney's estimate of the discount, smoothed to stay within 0 and 1 if no n-gram is rare.
     once, twice = (F.count_if(F.col("count") == times) + 1 for times in (1, 2))
     per_order = grams.groupBy("lang", "length").agg(

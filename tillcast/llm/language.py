@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.columns import named
-from tillcast.llm.kneser_ney import CharacterModels, count_grams, estimate
+from tillcast.llm.kneser_ney import CharacterModels, all_orders, count_grams, estimate
 from tillcast.llm.texts import map_chunks, shared, struct_of, text_of, with_fields
 from tillcast.sources.scratch import ScratchFolder
 
@@ -105,7 +105,8 @@ class LanguageLearner:
         return model
 
     def _models(self, counts: DataFrame, scratch: ScratchFolder) -> CharacterModels:
-        entries = scratch.table(estimate(counts, self.order, self.min_share))
+        grams = scratch.table(all_orders(counts, self.order))
+        entries = scratch.table(estimate(grams, self.min_share))
         if (size := entries.count()) > self.max_entries:
             raise ValueError(f"{size} n-grams are too many to broadcast; raise min_share")
         return CharacterModels(entries.toArrow(), self.order)
