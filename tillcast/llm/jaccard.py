@@ -83,7 +83,8 @@ class JaccardJoin:
         members, tiles = self._candidates(docs, doc_id, text, scratch)
         found = scratch.table(tiles.mapInArrow(self._summarize, "node long, root long, links long"))
         roots = component_roots(found.select("node", "root"), scratch)
-        linked = (
+        # As a table of its own, it leaves Spark free to split a large group of copies in the join.
+        linked = scratch.table(
             found.unionByName(roots, allowMissingColumns=True)
             .groupBy(F.col("node").alias("representative"))
             .agg(F.min("root").alias("root"), F.sum("links").alias("links"))
