@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from array import array
 from base64 import b64decode
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
@@ -18,7 +18,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillcast.llm.perfect_hash import ABSENT, PerfectHash
 from tillcast.llm.texts import (
@@ -28,6 +27,7 @@ from tillcast.llm.texts import (
     map_chunks,
     offsets_of,
     shared,
+    struct_of,
     text_of,
     with_fields,
 )
@@ -37,6 +37,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # The more text is looked up at once, the fewer of its pre-tokens are distinct.
 _LOOKUP_BYTES = 8 << 20
+_ENCODED = "token_ids array<int>, n_tokens long"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -132,13 +133,15 @@ class ByteBpe:
         rank go from left to right, repeated rows get equal ids, and an empty table gives an empty
         one. Other columns stay, unless named like an added one.
         """
-        vocabulary = self._vocabulary
-        ids = map_chunks(
-            lambda texts: vocabulary.value.encode(texts), text_of(text), "array<int>", _LOOKUP_BYTES
-        )
-        # As a plain column, the ids would be computed anew for every Python function of them.
-        encoded = with_fields(docs, F.struct(ids.alias("token_ids")))
-        return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+        return self._add(docs, text, _encoded, _ENCODED)
+
+    def round_trip(self, docs: DataFrame, text: str = "text") -> DataFrame:
+        """`encode`, and in the same pass what it takes to verify the ids.
+
+        `decoded` is what they spell, and `packed_ids` has them as little-endian 32-bit integers.
+        """
+        returns = f"{_ENCODED}, packed_ids binary, decoded binary"
+        return self._add(docs, text, _encoded_and_decoded, returns)
 
     def decode(self, ids: Column) -> Column:
         """The bytes that an array of ids spells; null if it is null or an id is null or unknown.
@@ -148,11 +151,22 @@ class ByteBpe:
         vocabulary = self._vocabulary
         return map_chunks(lambda lists: vocabulary.value.decode(lists), ids, "binary")
 
+    def _add(self, docs: DataFrame, text: str, fields: Callable, returns: str) -> DataFrame:
+        vocabulary = self._vocabulary
+
+        def apply(texts: pa.Array) -> pa.StructArray:
+            return struct_of(**fields(vocabulary.value, texts))
+
+        return with_fields(docs, map_chunks(apply, text_of(text), returns, _LOOKUP_BYTES))
+
 
-def little_endian(ids: Column) -> Column:
-    """An array of ids as unsigned 32-bit little-endian integers."""
+def _encoded(vocabulary: Vocabulary, texts: pa.Array) -> dict[str, pa.Array]:
+    ids = vocabulary.encode(texts)
+    return {"token_ids": ids, "n_tokens": ids.value_lengths().cast(pa.int64())}
 
-    def pack(lists: pa.ListArray) -> pa.Array:
-        return binary_of(lists.flatten().to_numpy().astype("<u4"), _list_offsets(lists))
 
-    return map_chunks(pack, ids, "binary")
+def _encoded_and_decoded(vocabulary: Vocabulary, texts: pa.Array) -> dict[str, pa.Array]:
+    encoded = _encoded(vocabulary, texts)
+    ids = encoded["token_ids"]
+    packed = binary_of(ids.flatten().to_numpy().astype("<u4"), _list_offsets(ids))
+    return encoded | {"packed_ids": packed, "decoded": vocabulary.decode(ids)}

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm import settings
-from tillcast.llm.byte_bpe import little_endian
 from tillcast.llm.chat import ChatTemplate, assemble
 from tillcast.llm.encoders import WordEncoder
 from tillcast.llm.jaccard import JaccardJoin
@@ -117,12 +116,12 @@ def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode and decode every document, giving digests of its ids and of the decoded bytes."""
-    bpe, ids = settings.standard_bpe(spark, tokenizer_dir), F.col("token_ids")
-    return bpe.encode(table(spark, data_dir, "documents")).select(
+    bpe = settings.standard_bpe(spark, tokenizer_dir)
+    return bpe.round_trip(table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_tokens",
-        F.sha2(little_endian(ids), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(ids), 256).alias("decoded_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -65,10 +65,8 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
     Every row stays, repeated ones included. A null text has no ids, like the empty one.
     """
-    bpe = settings.standard_bpe(spark)
-    original = F.coalesce("text", F.lit("")).cast("binary")
-    round_trips = (bpe.decode(F.col("token_ids")) == original).alias("round_trips")
-    encoded = bpe.encode(_documents(spark, docs))
+    encoded = settings.standard_bpe(spark).round_trip(_documents(spark, docs))
+    round_trips = F.expr("decoded = binary(coalesce(text, '')) AS round_trips")
     return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", round_trips)
 
 
