@@ -18,7 +18,7 @@ from tillcast.schemas import LABEL, SERIES_WEEK
 from tillcast.session import concurrently, work_partitions
 from tillcast.sources import file_ids, files, raw_csv
 from tillcast.sources.forecast_files import SERIES_LAYOUT, headed, read_forecast
-from tillcast.sources.scratch import output_folder, scratch_table
+from tillcast.sources.scratch import output_folder
 from tillcast.sources.stored import MergedTable, PartitionedTable, write_table
 from tillcast.sources.tables import Tables
 from tillcast.streaming.runner import REPLAY_BATCHES, not_landed, replay, start, wait_for
@@ -66,8 +66,8 @@ def start_request_files(
     def merge(located: DataFrame, batch_id: int) -> None:
         ordered = raw_csv.in_reading_order(located).persist()
         arrived = ordered.select("path", "modified").distinct()
-        ids = file_ids.identify(arrived, known.read().where(F.col("batch") < batch_id))
-        known.replace_partition(str(batch_id), ids := scratch_table(ids))
+        earlier = known.read().where(F.col("batch") < batch_id)
+        ids = write_table(file_ids.identify(arrived, earlier), f"{known.path}/batch={batch_id}")
         parsed = layout.parse(raw_csv.number_lines(ordered, ids, layout.read_header)).persist()
         lines = raw_csv.valid_lines(parsed).withColumn("month", month_label())
         rejects = raw_csv.rejected_lines(parsed)
