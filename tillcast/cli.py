@@ -53,6 +53,7 @@ def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[...
         for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
+        and inspect.getmodule(function) is module
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
 
