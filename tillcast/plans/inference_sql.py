@@ -38,12 +38,13 @@ WITH {FILES_AND_LINES}, matched AS (
         PARTITION BY kind, name ORDER BY column_type = 'empty', count(*) DESC,
         list_position(['string', 'double', 'integer', 'boolean'], column_type)) = 1
 ), loaded AS (
-    SELECT matched.kind, name, column_type, file_id, f[column_pos + 1] AS v,
+    SELECT kind, name, column_type, file_id, f[column_pos + 1] AS v,
         CASE column_type WHEN 'integer' THEN {integer("v")}::DOUBLE
             WHEN 'double' THEN {number("v")} END AS amount,
         CASE column_type WHEN 'string' THEN true WHEN 'boolean' THEN {flag("v")} IS NOT NULL
             ELSE amount IS NOT NULL END AS fits
-    FROM matched JOIN elected USING (kind, name) LEFT JOIN lines USING (file_id)
+    FROM matched JOIN elected USING (kind, name)
+    LEFT JOIN (SELECT file_id, f FROM lines WHERE len(f) = len(header)) USING (file_id)
 )
 SELECT kind, name AS column_name, column_type, count(DISTINCT file_id) AS n_files,
     count(*) FILTER (NOT {missing("v")} AND fits) AS n_loaded,
