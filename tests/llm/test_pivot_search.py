@@ -56,7 +56,7 @@ def test_many_blocks_with_ragged_repeated_and_unusable_rows(spark, component):
     unusable = [(None, [9]), (300, None), (301, [9, None])]
     table = small_table(spark, rows + unusable, f"key long, v array<{component}>")
     table = table.withColumns({name: F.lit("clash") for name in ("id", "vector", "block", "score")})
-    index = PivotIndex.build(table, "key", "v", n_pivots=4, block_rows=50)
+    index = PivotIndex.build(table, "key", "v", n_pivots=4, block_rows=20)
     found = index.search(table.where("key % 7 = 0"), "key", "v", k=3, block_queries=20)
     assert tuples(found) == brute_force(
         [row for row in dict(rows).items() if row[0] % 7 == 0], rows, 3

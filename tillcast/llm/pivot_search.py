@@ -6,13 +6,15 @@ distance d, and so bounds their score (|q|² + |x|² - d²) / 2 from above. A bl
 scored in order of that bound, until none that is left can enter the top k. See Micó, Oncina and
 Vidal's linear approximating and eliminating search algorithm (1994).
 
-Queries come in blocks too, and each pair of blocks is one unit of work, so nothing is broadcast or
-collected. The bounds save most on data of low intrinsic dimension, and nothing on uniform noise.
+Queries come in batches, and a unit of work takes one batch through a *lane* of several blocks, each
+of which has to beat what the earlier ones gave. Nothing is broadcast or collected. The bounds save
+most on data of low intrinsic dimension, and nothing on uniform noise.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import repeat
 from math import ceil
 from typing import NamedTuple
 
@@ -28,7 +30,8 @@ from tillcast.operators.arrays import pack_arrays, unpack_arrays
 from tillcast.session import work_partitions
 from tillcast.sources.scratch import checkpoint
 
-_FIRST_ROUND = 64
+_FIRST_SCORED = 64
+_BLOCKS_PER_LANE = 16
 # Bounds are widened by this share of their terms, far more than rounding can narrow them.
 _SLACK = 1e-9
 
@@ -43,6 +46,14 @@ def _distances(vectors: np.ndarray, point: np.ndarray) -> np.ndarray:
     return np.linalg.norm(np.subtract(vectors, point, dtype=np.float64), axis=1)
 
 
+class Found(NamedTuple):
+    """The `ids` and `scores` of a query's best rows so far, and how many rows had to be scored."""
+
+    ids: np.ndarray = np.empty(0, np.int64)
+    scores: np.ndarray = np.empty(0, np.int64)
+    n_scored: int = 0
+
+
 class PivotTable(NamedTuple):
     """One block: `distances[pivot, row]` between its `pivots` and its `vectors`."""
 
@@ -64,8 +75,8 @@ class PivotTable(NamedTuple):
             nearest = np.minimum(nearest, distances[-1])
         return cls(ids, vectors, distances[0] ** 2, np.array(pivots), np.array(distances))
 
-    def top(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and scores of the best k other rows, and how many rows had to be scored."""
+    def top(self, query_id: int, query: np.ndarray, k: int, so_far: Found = Found()) -> Found:
+        """The best k of the rows found `so_far` and of this block's, without the query's own."""
         to_pivots = _distances(self.pivots, query)
         norms = to_pivots[0] ** 2 + self.squared_norms
         if query.dtype.kind == "i" and to_pivots[0] * self.distances[0].max() >= 2.0**63:
@@ -73,22 +84,22 @@ class PivotTable(NamedTuple):
         gaps = self.distances - to_pivots[:, None]
         nearest_possible = (np.abs(gaps, out=gaps).max(axis=0) - _SLACK * to_pivots.max()).clip(0)
         best_possible = (norms * (1 + _SLACK) - nearest_possible**2) / 2
-        waiting = (-best_possible).argsort()
-        waiting = waiting[self.ids[waiting] != query_id]
 
-        ids, scores, n_scored = self.ids[:0], query[:0], 0
+        ids, scores, n_scored = so_far
+        bar = scores[-1] if len(scores) == k else -np.inf
+        waiting = np.flatnonzero((best_possible >= bar) & (self.ids != query_id))
+        waiting, at_once = waiting[(-best_possible[waiting]).argsort()], _FIRST_SCORED
         while len(waiting):
-            rows, waiting = np.split(waiting, [max(_FIRST_ROUND, n_scored)])
-            n_scored += len(rows)
-            new_scores = np.einsum("ij,j->i", self.vectors[rows], query)
-            enters = new_scores >= scores[-1] if len(scores) == k else slice(None)
+            rows, waiting = np.split(waiting, [at_once])
+            new_scores = np.einsum("ij,j->i", self.vectors.take(rows, axis=0), query)
+            enters = new_scores >= bar
             ids = np.append(ids, self.ids[rows[enters]])
             scores = np.append(scores, new_scores[enters])
             best = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[best], scores[best]
-            if len(scores) == k:
-                waiting = waiting[best_possible[waiting] >= scores[-1]]
-        return ids, scores, n_scored
+            ids, scores, n_scored = ids[best], scores[best], n_scored + len(rows)
+            bar = scores[-1] if len(scores) == k else -np.inf
+            waiting, at_once = waiting[best_possible[waiting] >= bar], 2 * at_once
+        return Found(ids, scores, n_scored)
 
 
 def _vectors(rows: DataFrame, key: str, vector: str, number: str) -> DataFrame:
@@ -161,30 +172,36 @@ class PivotIndex:
         score_type = pa.int64() if self.number == "long" else pa.float64()
         schema = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": score_type})
 
-        def search_block(asked: pa.Table, stored: pa.Table) -> pa.Table:
+        def search_lane(asked: pa.Table, stored: pa.Table) -> pa.Table:
             if not len(asked) or not len(stored):
                 return schema.empty_table()
-            table = PivotTable(*unpack_arrays(stored["table"][0].as_py()))
-            query_ids = asked["id"].to_numpy()
-            vectors = _matrix(asked["vector"], table.vectors.shape[1])
-            ids, scores, _ = zip(*(table.top(*query, k) for query in zip(query_ids, vectors)))
-            found = query_ids.repeat([*map(len, ids)]), np.concatenate(ids), np.concatenate(scores)
-            return pa.table(list(found), schema)
-
-        asked = batches.withColumn("block", each_below(F.lit(self.n_blocks).cast("long")))
-        stored = self.tables.withColumn("batch", each_below(F.lit(n_batches).cast("long")))
+            query_ids, found = asked["id"].to_numpy(), [Found()] * len(asked)
+            for packed in stored["table"]:
+                table = PivotTable(*unpack_arrays(packed.as_py()))
+                vectors = _matrix(asked["vector"], table.vectors.shape[1])
+                found = list(map(table.top, query_ids, vectors, repeat(k), found))
+            ids, scores, _ = zip(*found)
+            columns = [query_ids.repeat([*map(len, ids)]), *map(np.concatenate, (ids, scores))]
+            return pa.table(columns, schema)
+
+        partitions = work_partitions(queries.sparkSession)
+        n_lanes = max(ceil(self.n_blocks / _BLOCKS_PER_LANE), ceil(partitions / n_batches))
+        n_lanes = min(n_lanes, self.n_blocks)
+
+        def dealt(side: DataFrame) -> GroupedData:
+            """Units of work go to the tasks in turn, since each is much work for its size."""
+            task = ((F.col("batch") * n_lanes + F.col("lane")) % partitions).cast("int")
+            placed = side.withColumn("task", task).repartitionById(partitions, "task")
+            return placed.groupBy("task", "batch", "lane")
+
+        asked = batches.withColumn("lane", each_below(F.lit(n_lanes).cast("long")))
+        stored = self.tables.selectExpr(f"block % {n_lanes} AS lane", "table")
+        stored = stored.withColumn("batch", each_below(F.lit(n_batches).cast("long")))
         best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
         return (
-            self._by_pair(asked, n_batches)
-            .cogroup(self._by_pair(stored, n_batches))
-            .applyInArrow(search_block, f"query_id long, id long, score {self.number}")
+            dealt(asked)
+            .cogroup(dealt(stored))
+            .applyInArrow(search_lane, f"query_id long, id long, score {self.number}")
             .select("query_id", F.row_number().over(best_first).alias("rank"), "id", "score")
             .where(F.col("rank") <= k)
         )
-
-    def _by_pair(self, side: DataFrame, n_batches: int) -> GroupedData:
-        """Deal the pairs of a batch and a block out in turn: each is much work for its size."""
-        partitions = min(n_batches * self.n_blocks, 4 * work_partitions(side.sparkSession))
-        task = (F.col("batch") * self.n_blocks + F.col("block")) % partitions
-        dealt = side.withColumn("task", task.cast("int")).repartitionById(partitions, "task")
-        return dealt.groupBy("task", "batch", "block")
