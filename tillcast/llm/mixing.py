@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from tillcast.functions.columns import each_below, named, quoted
 from tillcast.sources.scratch import ScratchFolder, scratch_table
 
-# Two passes each narrow the search for a leaf's last document to one of 4096 ranges of its order,
-# and a third finds it among the few that are left.
-_RANGE_SHIFTS = (52, 40, 0)
+# Three steps each narrow the search for a leaf's last document to one of 256 ranges of its order,
+# and a fourth finds it among the few that are left.
+_RANGE_SHIFTS = (56, 48, 40, 0)
 
 
 def word_count(text: str = "text") -> Column:
@@ -135,23 +135,22 @@ class Mixture:
         epochs = budgets.selectExpr(
             "path", "int(budget DIV available) AS full_epochs", "budget % available AS wanted"
         )
-        # The search keeps, per leaf, the range of turns that holds the last document, and the
-        # tokens that are still wanted from that range.
-        search, in_range = epochs.where("wanted > 0"), F.lit(True)
+        # Contenders are the documents in the range of turns that holds a leaf's last one, and
+        # `wanted` is what the leaf still needs from that range.
+        contenders = sizes.join(epochs.where("wanted > 0"), "path").withColumn("turn", self._turn())
         before = F.sum("held").over(Window.partitionBy("path").orderBy("range")) - F.col("held")
         for shift in _RANGE_SHIFTS:
-            own_range = F.shiftright(self._turn(), shift)
-            search = scratch.table(
-                sizes.join(search, "path")
-                .where(in_range)
-                .groupBy("path", "full_epochs", "wanted", own_range.alias("range"))
+            in_ranges = contenders.withColumn("range", F.shiftright("turn", shift))
+            last = scratch.table(
+                in_ranges.groupBy("path", "wanted", "range")
                 .agg(F.sum("tokens").alias("held"))
                 .withColumn("wanted", F.col("wanted") - before)
                 .where("wanted BETWEEN 1 AND held")
                 .drop("held")
             )
-            in_range = own_range == F.col("range")
-        last_turns = search.selectExpr("path", "range AS last_turn")
+            if shift:
+                contenders = scratch.table(in_ranges.drop("wanted").join(last, ["path", "range"]))
+        last_turns = last.selectExpr("path", "range AS last_turn")
         return epochs.select("path", "full_epochs").join(last_turns, "path", "left")
 
 
