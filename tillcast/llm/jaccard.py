@@ -197,11 +197,12 @@ class JaccardJoin:
         shingled = with_fields(shingled, shingle).where("fingerprint = expected")
         shingled = shingled.select("id", "copies", "shingles").dropDuplicates(["id"])
         member = F.struct("id", "copies", "shingles").alias("member")
+        # Tiles differ in size by orders of magnitude, which ranges even out and hashing would not.
         return (
             needs.join(shingled, "id")
             .select("tile", member)
             .unionByName(pruned.select("tile", "pairs"), allowMissingColumns=True)
-            .repartition(work_partitions(docs.sparkSession), "tile")
+            .repartitionByRange(work_partitions(docs.sparkSession), "tile")
             .groupBy("tile")
             .agg(
                 F.sort_array(F.collect_list("member")).alias("members"),
