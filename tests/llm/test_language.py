@@ -44,7 +44,9 @@ def plain_kneser_ney(texts, order):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(name, prose(i, 80, letters)) for name, letters in ALPHABETS.items() for i in range(400)]
+    rows = [
+        (name, prose(i, 80, letters)) for name, letters in ALPHABETS.items() for i in range(400)
+    ]
     rows += [(None, "unlabelled"), ("mute", "123"), ("mute", None), *rows[:5]]
     learner = LanguageLearner(min_share=1e-4, calibration_every=3, false_rejection=0.05)
     return learner.fit(small_table(spark, rows, LABELLED).withColumn("calibrates", F.lit("clash")))
