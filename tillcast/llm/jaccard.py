@@ -8,8 +8,9 @@
 4. Only documents in those bitmaps are shingled again, and their pairs are verified exactly.
 
 No bucket is capped, and pairs never become rows unless `links` is asked for: to form classes, a
-tile passes on one count and one edge per document. Comparisons within a group of different but
-similar texts do grow with its square, as its links do, and are spread over the whole cluster.
+tile passes on one count and one edge per document. Counting the links within a group of different
+but similar texts compares all of its pairs, spread over the whole cluster. Deduplication needs only
+the classes and skips pairs that are already connected, so its work is linear in such a group.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.columns import each_below, named
+from tillcast.llm.buckets import Buckets
 from tillcast.llm.components import component_roots, local_roots
 from tillcast.llm.minhash import MinHash, exact_similarities, shingle_sets
 from tillcast.llm.texts import bytes_of, map_chunks, struct_of, text_of, with_fields
@@ -33,7 +35,16 @@ from tillcast.session import work_partitions
 from tillcast.sources.scratch import ScratchFolder, checkpoint, scratch_table
 
 _SKETCH = "fingerprint binary, size long, signature binary"
-_BUCKET = ["band", "key"]
+_SUMMARY = "node long, root long, links long"
+
+
+class _Corpus(NamedTuple):
+    """The `docs`, each one's representative and copies in `members`, and what those are like."""
+
+    docs: DataFrame
+    members: DataFrame
+    representatives: DataFrame
+    buckets: Buckets
 
 
 class _TileLinks(NamedTuple):
@@ -80,8 +91,8 @@ class JaccardJoin:
         documents that are similar to this one, copies included.
         """
         scratch = ScratchFolder(docs.sparkSession, "jaccard")
-        members, tiles = self._candidates(docs, doc_id, text, scratch)
-        found = scratch.table(tiles.mapInArrow(self._summarize, "node long, root long, links long"))
+        corpus = self._sketched(docs, doc_id, text, scratch)
+        found = scratch.table(self._summaries(self._pruned(corpus.buckets.all_tiles()), corpus))
         roots = component_roots(found.select("node", "root"), scratch)
         # As a table of its own, it leaves Spark free to split a large group of copies in the join.
         linked = scratch.table(
@@ -89,7 +100,7 @@ class JaccardJoin:
             .groupBy(F.col("node").alias("representative"))
             .agg(F.min("root").alias("root"), F.sum("links").alias("links"))
         )
-        classes = members.join(linked, "representative", "left").selectExpr(
+        classes = corpus.members.join(linked, "representative", "left").selectExpr(
             "id AS doc_id",
             "coalesce(root, representative) AS class_id",
             "coalesce(links, 0) + copies - 1 AS n_links",
@@ -98,6 +109,32 @@ class JaccardJoin:
         scratch.release()
         return classes
 
+    def components(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+        """The same `doc_id` and `class_id` as `classes` gives, for less work and without counts.
+
+        A first pass compares only enough of a large bucket to connect a group of similar texts.
+        A second one takes every pair of such a bucket that the first has left unconnected.
+        """
+        scratch = ScratchFolder(docs.sparkSession, "jaccard")
+        corpus = self._sketched(docs, doc_id, text, scratch)
+        edges = self._summaries(self._pruned(corpus.buckets.spanning_tiles()), corpus)
+        roots = component_roots(edges.drop("links"), scratch)
+        if not corpus.buckets.are_all_small():
+            undecided = self._pruned(corpus.buckets.undecided_tiles(roots))
+            if not undecided.isEmpty():
+                # If few texts are needed again, a table of their ids spares the rest a shuffle.
+                needed = scratch.table(undecided.select(F.explode("ids").alias("id")).distinct())
+                texts = corpus.docs.join(needed, "id", "left_semi")
+                edges = self._summaries(undecided, corpus._replace(docs=texts))
+                roots = component_roots(roots.union(edges.drop("links")), scratch)
+        roots = roots.withColumnRenamed("node", "representative")
+        classes = corpus.members.join(roots, "representative", "left").selectExpr(
+            "id AS doc_id", "coalesce(root, representative) AS class_id"
+        )
+        classes = scratch_table(classes)
+        scratch.release()
+        return classes
+
     def links(
         self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     ) -> tuple[DataFrame, DataFrame]:
@@ -106,17 +143,17 @@ class JaccardJoin:
         The tables are `(left_id, right_id, similarity)` with the lower id on the left, and
         `(doc_id, representative)`. Prefer `classes` where thousands of texts may be alike.
         """
-        scratch = ScratchFolder(docs.sparkSession, "jaccard")
-        members, tiles = self._candidates(docs, doc_id, text, scratch)
+        corpus = self._sketched(docs, doc_id, text, ScratchFolder(docs.sparkSession, "jaccard"))
+        tiles = self._with_shingles(self._pruned(corpus.buckets.all_tiles()), corpus)
         pairs = tiles.mapInArrow(self._spell_out, "left_id long, right_id long, similarity double")
-        return pairs, members.selectExpr("id AS doc_id", "representative")
+        return pairs, corpus.members.selectExpr("id AS doc_id", "representative")
 
     def deduplicate(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
         """Keep the document with the lowest id of each class, with all its columns.
 
         Of rows that share that id, the least stays. Rows without an id all stay.
         """
-        classes = self.classes(docs, doc_id, text)
+        classes = self.components(docs, doc_id, text)
         rows = docs.select(named(doc_id).cast("long").alias("doc_id"), F.struct("*").alias("row"))
         repeated = rows.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
         repeated = classes.where("doc_id = class_id").join(repeated, "doc_id", "left_semi")
@@ -132,10 +169,7 @@ class JaccardJoin:
     def _minhash(self) -> MinHash:
         return MinHash(self.threshold, self.tolerance, self.band_values, self.seed)
 
-    def _candidates(
-        self, docs: DataFrame, doc_id: str, text: str, scratch: ScratchFolder
-    ) -> tuple[DataFrame, DataFrame]:
-        """`(id, representative, copies)` per document, and the tiles that are ready to verify."""
+    def _sketched(self, docs: DataFrame, doc_id: str, text: str, scratch: ScratchFolder) -> _Corpus:
         docs = docs.select(named(doc_id).cast("long").alias("id"), text_of(text).alias("text"))
         docs = docs.where("id IS NOT NULL")
         sketch = map_chunks(self._sketch, F.col("text"), _SKETCH).alias("sketch")
@@ -151,45 +185,26 @@ class JaccardJoin:
         members = members.selectExpr(
             "id", "coalesce(representative, id) AS representative", "coalesce(copies, 1) AS copies"
         )
+        return _Corpus(docs, members, representatives, self._buckets(representatives, scratch))
 
-        pruned = self._tiles(representatives, scratch).mapInArrow(
-            self._prune, "tile string, ids array<long>, pairs binary"
-        )
-        return members, self._with_shingles(checkpoint(pruned), docs, representatives)
-
-    def _tiles(self, representatives: DataFrame, scratch: ScratchFolder) -> DataFrame:
-        """A row per pair of blocks of a bucket: `tile`, `band` and the `members` of both."""
+    def _buckets(self, representatives: DataFrame, scratch: ScratchFolder) -> Buckets:
         width = 2 * self.band_values
-        banded = representatives.withColumn("band", each_below(self._minhash.bands)).select(
-            "id", "size", "band", F.expr(f"substr(signature, band * {width} + 1, {width}) AS key")
-        )
+        key = F.expr(f"substr(signature, band * {width} + 1, {width}) AS key")
         load = F.greatest(F.lit(1 / self.block_documents), F.col("size") / self.block_shingles)
-        crowded = (
-            banded.groupBy(*_BUCKET)
-            .agg(F.count("*").alias("n"), F.ceil(F.sum(F.least(load, F.lit(1)))).alias("blocks"))
-            .where("n > 1")
-        )
-        placed = banded.join(scratch.table(crowded.drop("n")), _BUCKET)
-        blocks = (
-            placed.join(representatives.select("id", "signature"), "id")
-            .withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-            .groupBy(*_BUCKET, "blocks", "block")
-            .agg(F.collect_list(F.struct("id", "block", "signature")).alias("members"))
-        )
-        sides = F.least("block", "other"), F.greatest("block", "other")
-        tile = F.concat_ws("/", "band", F.hex("key"), *sides).alias("tile")
-        return (
-            blocks.withColumn("other", each_below(F.col("blocks")))
-            .select(tile, "band", F.expr("block != other AS is_across"), "members")
-            .repartition(work_partitions(blocks.sparkSession), "tile")
-            .groupBy("tile", "band", "is_across")
-            .agg(F.sort_array(F.flatten(F.collect_list("members"))).alias("members"))
-        )
+        banded = representatives.withColumn("band", each_below(self._minhash.bands))
+        places = banded.select("id", "band", key, F.least(load, F.lit(1)).alias("load"))
+        return Buckets.of(places, representatives.select("id", "signature"), scratch)
+
+    def _pruned(self, tiles: DataFrame) -> DataFrame:
+        schema = "tile string, ids array<long>, pairs binary"
+        return checkpoint(tiles.mapInArrow(self._prune, schema))
+
+    def _summaries(self, pruned: DataFrame, corpus: _Corpus) -> DataFrame:
+        return self._with_shingles(pruned, corpus).mapInArrow(self._summarize, _SUMMARY)
 
-    def _with_shingles(
-        self, pruned: DataFrame, docs: DataFrame, representatives: DataFrame
-    ) -> DataFrame:
+    def _with_shingles(self, pruned: DataFrame, corpus: _Corpus) -> DataFrame:
         """Each tile's `pairs`, and its `members` with their copies and shingles in id order."""
+        docs, representatives = corpus.docs, corpus.representatives
         needs = pruned.select("tile", F.explode("ids").alias("id"))
         needed = representatives.join(needs.select("id").distinct(), "id", "left_semi")
         shingled = docs.join(needed.selectExpr("id", "copies", "fingerprint AS expected"), "id")
@@ -225,15 +240,15 @@ class JaccardJoin:
     def _prune(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For tiles with promising pairs, the `ids` that take part and a bitmap of the pairs."""
         for batch in batches:
-            ids, blocks, signatures = batch["members"].flatten().flatten()
-            ids, blocks = ids.to_numpy(), blocks.to_numpy()
+            *numbers, signatures = batch["members"].flatten().flatten()
+            ids, blocks, components = (column.to_numpy() for column in numbers)
             signatures = bytes_of(signatures)[0].view(np.uint16).reshape(-1, self._minhash.length)
             headers = batch.select(["tile", "band", "is_across"]).to_pydict().values()
             sizes = batch["members"].value_lengths().to_pylist()
             kept, end = [], 0
             for tile, band, is_across, size in zip(*headers, sizes):
                 own = slice(end, end := end + size)
-                allowed = ids[own, None] < ids[own]
+                allowed = (ids[own, None] < ids[own]) & (components[own, None] != components[own])
                 # Pairs within one block belong to the tile of that block with itself.
                 if is_across:
                     allowed &= blocks[own, None] != blocks[own]
