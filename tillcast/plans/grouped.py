@@ -67,6 +67,8 @@ class StoredForecasts:
     """Per-series forecasts, spread over buckets by series, of which a change rewrites only some.
 
     What is out of date follows from the stored rows alone, so any step can stop and be repeated.
+    Requests are joined by merging. Millions of them fit a Parquet file so small that the planner
+    would otherwise gather them on one machine for a broadcast.
     """
 
     def __init__(self, tables: Tables, path: str):
@@ -80,7 +82,7 @@ class StoredForecasts:
     def add_requests(self) -> None:
         """Forecast the requests that are not stored yet, from the original history."""
         tables = self._tables
-        new = scratch_table(tables.requests.join(self.table.read(), _REQUEST, "left_anti"))
+        new = scratch_table(tables.requests.join(self._stored(), _REQUEST, "left_anti"))
         if not new.isEmpty():
             unrefreshed = {
                 "previous_sales": F.col(LABEL),
@@ -94,7 +96,7 @@ class StoredForecasts:
         """Forecast those series anew whose winning reports are not the ones last forecast from."""
         winners = merged_history.where(F.isnotnull("report_id")).groupBy(*SERIES)
         current = scratch_table(winners.agg(F.bit_xor(F.xxhash64("report_id")).alias("current")))
-        stale = self.table.read().join(current, list(SERIES)).where("NOT reports <=> current")
+        stale = self._stored().join(current, list(SERIES)).where("NOT reports <=> current")
         stale = scratch_table(stale.drop(LABEL, "reports").withColumnRenamed("current", "reports"))
         if not stale.isEmpty():
             history = merged_history.select(*SALES_HISTORY.names)
@@ -102,13 +104,17 @@ class StoredForecasts:
 
     def read(self) -> DataFrame:
         """The forecasts of the requests as they are now."""
-        requested = self.table.read().join(self._tables.requests, _REQUEST, "left_semi")
+        requested = self._stored().join(self._tables.requests, _REQUEST, "left_semi")
         refreshed = F.isnotnull("reports").alias("refreshed")
         return requested.select(*SERIES_WEEK, "previous_sales", LABEL, refreshed)
 
+    def _stored(self) -> DataFrame:
+        return self.table.read().hint("merge")
+
     def _forecast(self, requests: DataFrame, history: DataFrame) -> DataFrame:
         """Add a forecast to requests, fitting no other series than theirs."""
-        asked = history.join(requests.select(*SERIES).distinct(), list(SERIES), "left_semi")
+        wanted = requests.select(*SERIES).distinct().hint("merge")
+        asked = history.join(wanted, list(SERIES), "left_semi")
         return forecast_per_series(self._tables, asked, requests).drop("train_rows")
 
 

@@ -130,7 +130,8 @@ class MergedTable:
         """Let each row of `changes` take the place of the stored rows with its key."""
 
         def replace(current: DataFrame, new: DataFrame) -> DataFrame:
-            return current.join(new, list(keys), "left_anti").unionByName(new)
+            # Keys compress so well that their size on disk says nothing about a broadcast of them.
+            return current.join(new.hint("merge"), list(keys), "left_anti").unionByName(new)
 
         return self.merge(changes, replace)
 
