@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillcast.operators.joins import distinct_conditions, enrich
-from tillcast.plans import features, grouped, planners, preparation, quality, splits, suite
+from tillcast.plans import features, grouped, neural, planners, preparation, quality, splits, suite
 from tillcast.session import RUNTIME_SETTINGS
 from tillcast.sources import stored
 from tillcast.sources.tables import Tables
@@ -105,3 +105,10 @@ def test_a_refresh_broadcasts_neither_requests_nor_forecasts(spark, awkward_dir,
     monkeypatch.setattr(stored, "_write_partitions", recorded)
     plans.append(executed_plan(grouped.refresh_forecasts(spark, awkward_dir)))
     assert ["BroadcastExchange" in plan for plan in plans] == [False] * 3
+
+
+def test_the_network_reads_its_prepared_rows_by_column(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(neural.Lstm, "fit", lambda _, rows, *others: rows)
+    prepared = preparation.NeuralPreparation.fit(Tables(spark, awkward_dir))
+    for rows in neural.train_network(prepared, seed=0):
+        assert "ExistingRDD" not in executed_plan(rows)

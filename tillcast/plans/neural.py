@@ -14,7 +14,7 @@ from tillcast.plans.preparation import NEURAL_PREDICTORS, NeuralPreparation
 from tillcast.schemas import LABEL, SERIES_WEEK
 from tillcast.session import small_table
 from tillcast.sources.forecast_files import KEYED_LAYOUT, write_forecast
-from tillcast.sources.scratch import checkpoint, output_folder
+from tillcast.sources.scratch import output_folder, scratch_table
 from tillcast.sources.stored import write_tables
 from tillcast.sources.tables import Tables
 
@@ -26,7 +26,7 @@ _HISTORY = (
 
 def train_network(preparation: NeuralPreparation, seed: int) -> tuple[LstmModel, DataFrame]:
     """The network trained on the weeks through the cutoff, and the validation rows after it."""
-    train, validation = split_by_date(checkpoint(preparation.history()))
+    train, validation = split_by_date(scratch_table(preparation.history()))
     return Lstm(seed=seed).fit(train, NEURAL_PREDICTORS, LABEL, validation), validation
 
 
