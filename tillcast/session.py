@@ -23,6 +23,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rows may be long texts or packed arrays, so their number alone does not bound a batch.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+    # Spark would list each of up to 10,000 landed files or folders in a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Streams remember every report, which is more than executor memory should hold.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

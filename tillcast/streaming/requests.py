@@ -15,7 +15,7 @@ from tillcast.plans.ingest import archived_files
 from tillcast.plans.preparation import SERIES_PREDICTORS, SeriesPreparation
 from tillcast.plans.series import training_rows
 from tillcast.schemas import LABEL, SERIES_WEEK
-from tillcast.session import concurrently, work_partitions
+from tillcast.session import concurrently, tuned, work_partitions
 from tillcast.sources import file_ids, files, raw_csv
 from tillcast.sources.forecast_files import SERIES_LAYOUT, headed, read_forecast
 from tillcast.sources.scratch import output_folder
@@ -64,7 +64,8 @@ def start_request_files(
     known = PartitionedTable(spark, f"{folder}/files", StructType.fromDDL(_KNOWN_FILES), "batch")
 
     def merge(located: DataFrame, batch_id: int) -> None:
-        ordered = raw_csv.in_reading_order(located).persist()
+        # Spark counts every file as 4 MB at least, and so would give a task only a few small ones.
+        ordered = raw_csv.in_reading_order(located.coalesce(work_partitions(spark))).persist()
         arrived = ordered.select("path", "modified").distinct()
         earlier = known.read().where(F.col("batch") < batch_id)
         ids = write_table(file_ids.identify(arrived, earlier), f"{known.path}/batch={batch_id}")
@@ -83,7 +84,7 @@ def start_request_files(
             parsed.unpersist()
             ordered.unpersist()
 
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    reader = tuned(spark).readStream.option("maxFilesPerTrigger", files_per_batch)
     located = raw_csv.locate_lines(reader.text(landing, recursiveFileLookup=True))
     return start(located.writeStream.foreachBatch(merge), f"{folder}/checkpoints/requests", every)
 
