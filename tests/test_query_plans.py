@@ -6,7 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillcast.operators.joins import distinct_conditions, enrich
-from tillcast.plans import features, grouped, neural, planners, preparation, quality, splits, suite
+from tillcast.plans import (
+    features,
+    grouped,
+    neural,
+    planners,
+    preparation,
+    quality,
+    selection,
+    splits,
+    suite,
+)
 from tillcast.session import RUNTIME_SETTINGS, work_partitions
 from tillcast.sources import raw_csv, stored
 from tillcast.sources.tables import Tables
@@ -132,3 +142,9 @@ def test_small_request_files_share_their_tasks(spark, configure, tmp_path, monke
     tracker = spark.sparkContext.statusTracker()
     listing = tracker.getJobInfo(min(tracker.getJobIdsForGroup(str(query.runId))))
     assert tracker.getStageInfo(listing.stageIds[0]).numTasks <= 64
+
+
+def test_the_leaderboard_keeps_no_uncompressed_copy_of_its_rows(spark, awkward_dir):
+    entrants = selection._entrants(Tables(spark, awkward_dir), seed=0)
+    for name in ("tree", "lstm"):
+        assert "ExistingRDD" not in executed_plan(entrants[name].train)
