@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tillcast.models.trees.extra_trees import ExtraTrees
 from tillcast.operators.joins import distinct_conditions, enrich
 from tillcast.plans import (
     features,
@@ -14,6 +15,7 @@ from tillcast.plans import (
     preparation,
     quality,
     selection,
+    series,
     splits,
     suite,
 )
@@ -153,3 +155,9 @@ def test_the_leaderboard_keeps_no_uncompressed_copy_of_its_rows(spark, awkward_d
 def test_forests_read_their_prepared_rows_by_column(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(suite, "forests", lambda _: {"stumps": suite.RandomForest(2, 1)})
     assert "ExistingRDD" not in executed_plan(suite.forest_holdout_predictions(spark, awkward_dir))
+
+
+def test_extra_trees_read_their_prepared_rows_by_column(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(series, "ExtraTrees", lambda seed: ExtraTrees(2, seed))
+    predicted = series.extra_trees_holdout_predictions(spark, awkward_dir)
+    assert "ExistingRDD" not in executed_plan(predicted)
