@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tillcast.errors import NoTrainingRows
 from tillcast.models.trees.extra_trees import ExtraTrees
 from tillcast.operators.joins import distinct_conditions, enrich
 from tillcast.plans import (
@@ -161,3 +162,16 @@ def test_extra_trees_read_their_prepared_rows_by_column(spark, awkward_dir, monk
     monkeypatch.setattr(series, "ExtraTrees", lambda seed: ExtraTrees(2, seed))
     predicted = series.extra_trees_holdout_predictions(spark, awkward_dir)
     assert "ExistingRDD" not in executed_plan(predicted)
+
+
+def test_the_series_forecast_stores_its_requests_by_column(spark, awkward_dir, monkeypatch):
+    plans = []
+
+    def without_folds(*_, requests):
+        plans.append(executed_plan(requests))
+        return None, None
+
+    monkeypatch.setattr(series, "cross_validate_series", without_folds)
+    with pytest.raises(NoTrainingRows):
+        series.series_forecast(spark, awkward_dir)
+    assert ["ExistingRDD" in plan for plan in plans] == [False]
