@@ -1,6 +1,9 @@
 """Properties of the physical plans that decide whether a job scales."""
 
 import re
+from pathlib import Path
+from threading import get_ident
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -196,3 +199,23 @@ def test_the_suite_forecast_stores_its_prepared_rows_by_column(spark, awkward_di
     monkeypatch.setattr(suite, "suite_models", lambda _: suite.LINEAR_MODELS)
     suite.suite_forecast(spark, awkward_dir)
     assert ["ExistingRDD" in plan for plan in plans] == [False] * 2
+
+
+def test_large_suite_models_take_turns_on_one_columnar_copy_of_the_history(
+    spark, awkward_dir, limit_task_rows, monkeypatch
+):
+    limit_task_rows(1)
+    seen, assess = [], suite.FoldedRows.assess
+
+    def recorded(folded, regressor):
+        tables = set(scratch.glob("*/rows-*")) - earlier
+        labelled = [t for t in tables if "weekly_sales" in spark.read.parquet(str(t)).columns]
+        seen.append((get_ident(), len(labelled), "ExistingRDD" in executed_plan(folded.rows)))
+        return assess(folded, regressor)
+
+    scratch = Path(urlparse(suite.output_folder(spark, None, "empty")).path).parent
+    earlier = set(scratch.glob("*/rows-*"))
+    monkeypatch.setattr(suite.FoldedRows, "assess", recorded)
+    monkeypatch.setattr(suite, "suite_models", lambda _: suite.LINEAR_MODELS)
+    suite.suite_forecast(spark, awkward_dir)
+    assert seen == [(get_ident(), 1, False)] * 2
